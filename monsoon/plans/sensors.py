@@ -17,6 +17,9 @@ from monsoon.functions.timeops import run_stamp, to_micros
 from monsoon.operators import sensors
 from monsoon.operators.quality import validate_sensor_rows
 from monsoon.schemas import SENSOR_FIELDS
+from monsoon.session import run_dir
+from monsoon.sinks.landing import land_sensor_csv
+from monsoon.sources.landing import read_landing_lines
 from monsoon.sources.tables import LANDED_FILES, SENSOR_LANDING, read_table
 
 # Run time and cutoff of the example load the sample tables describe.
@@ -165,3 +168,11 @@ FROM landed_files f LEFT JOIN (
   ON f.file_name = c.file_name
 WHERE suffix(f.file_name, '.csv') AND f.modified_at <= TIMESTAMPTZ '2025-06-16 00:00:00+00'
 """
+
+
+def landed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings landed as new CSV files, then read back with the landing rules."""
+    folder = f"{run_dir(spark, 'land_sensor_csv')}/landing"
+    land_sensor_csv(sensor_readings(spark, tables_dir), folder)
+    back = sensors.type_sensor_lines(read_landing_lines(spark, folder))
+    return back.select(*SENSOR_FIELDS)
