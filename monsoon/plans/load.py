@@ -246,3 +246,58 @@ def warehouse_append(
     sink = TableSink("sensor_data", fmt, path, options or {})
     sink.append(sensor_readings(spark, tables_dir).select(*SENSOR_FIELDS))
     return sink.read(spark)
+
+
+def _load_counts_sql() -> str:
+    from monsoon.plans.sensors import SENSOR_READINGS_SQL
+    from monsoon.plans.station import DEDUPE_STATION_DAYS_SQL
+
+    return (
+        f"SELECT (SELECT count(*) FROM ({DEDUPE_STATION_DAYS_SQL})) AS station_rows, "
+        f"(SELECT count(*) FROM ({SENSOR_READINGS_SQL})) AS sensor_rows"
+    )
+
+
+def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station and sensor rows a load is about to write, counted from its staged snapshot.
+
+    The station increment and the typed sensor readings are staged once;
+    the counts are read from the staged files, the same rows every sink of
+    the load would write.
+    """
+    from monsoon.plans.sensors import sensor_readings
+    from monsoon.plans.station import station_source
+    from monsoon.session import run_dir
+    from monsoon.sources.tables import TRACKER as TRACKER_TABLE
+    from monsoon.sources.tables import read_table
+
+    folder = run_dir(spark, "load_counts")
+    _, _, station_rows = stage_station_increment(
+        spark, station_source(spark, tables_dir), read_table(spark, tables_dir, TRACKER_TABLE),
+        f"{folder}/station",
+    )
+    sensor_readings(spark, tables_dir).write.parquet(f"{folder}/sensor")
+    sensor_rows = spark.read.parquet(f"{folder}/sensor").count()
+    return spark.createDataFrame(
+        [(station_rows, sensor_rows)], "station_rows bigint, sensor_rows bigint"
+    )
+
+
+def merge_into_target(
+    spark: SparkSession, target_base: str, increment: DataFrame
+) -> DataFrame:
+    """Merge an increment into a versioned target so it keeps one row per station day.
+
+    The merged table is written as a new version and published with one
+    pointer switch, so readers see the old table or the new one, never a
+    half-merged state. Merging the same increment again changes nothing.
+    """
+    from monsoon.operators.reconcile import merge_newest
+    from monsoon.storage import publish_version, read_current
+
+    current = read_current(spark, target_base, schema=STATION)
+    publish_version(merge_newest(current, increment.select(*STATION_COLUMNS)), target_base)
+    return read_current(spark, target_base, schema=STATION)
+
+
+LOAD_COUNTS_SQL = _load_counts_sql()
