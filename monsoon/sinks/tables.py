@@ -66,3 +66,25 @@ def file_sink(name: str, path: str, fmt: str = "parquet") -> TableSink:
 
 def append_to(sink: TableSink, df: DataFrame) -> None:
     sink.append(df)
+
+
+def append_load_once(df: DataFrame, path: str, load_id: str, fmt: str = "parquet") -> None:
+    """Append one load to a file table so that it lands exactly once.
+
+    The rows are written under the load's own partition
+    (``load_id=<id>``) with dynamic partition overwrite: Spark's commit
+    protocol makes the files visible only when the whole write commits, so a
+    crash inside the append leaves no partial rows, and a retry of the same
+    load replaces that load's partition instead of adding a second copy.
+    Other loads' partitions are never touched.
+    """
+    from pyspark.sql import functions as F
+
+    (
+        df.withColumn("load_id", F.lit(load_id))
+        .write.format(fmt)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id")
+        .save(path)
+    )
