@@ -66,11 +66,35 @@ def recurring_keys(
     )
 
 
-def merge_newest(target: DataFrame, increment: DataFrame) -> DataFrame:
+def merge_newest(
+    target: DataFrame,
+    increment: DataFrame,
+    keys: Sequence[str] = ("station_id", "date"),
+    target_keys_unique: bool = False,
+) -> DataFrame:
     """The target after merging the increment: one newest row per station day.
 
     Survivors are chosen among all rows of a key from both sides with the
     rule of :func:`newest_station_days`; NULL insert times compete as the
     lowest time. Merging the same increment again changes nothing.
+
+    Only keys the increment touches are re-ranked: target rows of other keys
+    pass through an anti-join on the increment's distinct keys (broadcast by
+    Spark when that key set is small, as it usually is next to the target),
+    so the ranking shuffle carries the increment and the rows it competes
+    with. A target filled by plain appends can repeat keys, so by default the
+    untouched rows are reduced to one per key as well; a target that is the
+    output of an earlier merge already has unique keys
+    (``target_keys_unique=True``), and then its untouched rows are passed on
+    without any shuffle.
     """
-    return newest_station_days(target.unionByName(increment))
+    keys = list(keys)
+    touched = increment.select(*keys).distinct()
+    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"k.{k}")) for k in keys]
+    t = target.alias("t")
+    k = touched.alias("k")
+    untouched = t.join(k, cond, "left_anti").select("t.*")
+    competing = t.join(k, cond, "left_semi").select("t.*")
+    if not target_keys_unique:
+        untouched = newest_station_days(untouched)
+    return untouched.unionByName(newest_station_days(competing.unionByName(increment)))

@@ -284,19 +284,24 @@ def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_into_target(
-    spark: SparkSession, target_base: str, increment: DataFrame
+    spark: SparkSession, target_base: str, increment: DataFrame, target_keys_unique: bool = False
 ) -> DataFrame:
     """Merge an increment into a versioned target so it keeps one row per station day.
 
     The merged table is written as a new version and published with one
     pointer switch, so readers see the old table or the new one, never a
     half-merged state. Merging the same increment again changes nothing.
+    Pass ``target_keys_unique=True`` when the current version came from an
+    earlier merge: its untouched rows are then copied without a shuffle.
     """
     from monsoon.operators.reconcile import merge_newest
     from monsoon.storage import publish_version, read_current
 
     current = read_current(spark, target_base, schema=STATION)
-    publish_version(merge_newest(current, increment.select(*STATION_COLUMNS)), target_base)
+    merged = merge_newest(
+        current, increment.select(*STATION_COLUMNS), target_keys_unique=target_keys_unique
+    )
+    publish_version(merged, target_base)
     return read_current(spark, target_base, schema=STATION)
 
 

@@ -232,3 +232,23 @@ def test_decoding_is_tolerant_per_field(spark, value, city, humidity, temperatur
     df = spark.createDataFrame([(value,)], "value binary")
     r = df.select(decode_observation("value").alias("o")).select("o.*").first()
     assert (r.city, r.humidity, r.temperature) == (city, humidity, temperature)
+
+
+def test_merge_keeps_one_newest_row_per_key_and_is_idempotent(spark, stations):
+    from monsoon.operators.reconcile import merge_newest
+
+    t1, t2 = ts(2025, 6, 10), ts(2025, 6, 20)
+    target = stations(
+        [
+            ("S1", None, 1.0, 2.0, 3.0, 4.0, t1),
+            ("S1", None, 1.0, 2.0, 3.0, 4.0, t1),
+            ("S2", None, 5.0, 6.0, 7.0, 8.0, None),
+            ("S3", None, 5.0, 6.0, 7.0, 8.0, t1),
+        ]
+    )
+    increment = stations([("S1", None, 9.0, 9.0, 9.0, 9.0, t2), ("S2", None, 0.0, 0.0, 0.0, 0.0, t1)])
+    merged = merge_newest(target, increment)
+    got = sorted((r.station_id, r.min_temp) for r in merged.collect())
+    assert got == [("S1", 9.0), ("S2", 0.0), ("S3", 5.0)]
+    again = merge_newest(merged, increment, target_keys_unique=True)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
