@@ -16,9 +16,6 @@ from monsoon.functions.codec import decode_observation, is_json_object
 from monsoon.functions.timeops import parse_iso_instant
 from monsoon.schemas import MESSAGE_ID, OBSERVATION_FIELDS, STORED_OBSERVATION_COLUMNS
 
-ARRIVAL_ORDER = ["timestamp", "partition", "offset", "topic"]
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """The nine observation fields of each message; metadata dropped, repeats kept."""
     return messages.select(decode_observation("value").alias("_obs")).select(
@@ -151,13 +148,18 @@ def quarantine_reason() -> Column:
     )
 
 
+def with_quarantine_reason(messages: DataFrame) -> DataFrame:
+    """Timed messages with ``reason``, NULL for messages that can be used."""
+    return timed_messages(messages).withColumn("reason", quarantine_reason())
+
+
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages that cannot be used, with their raw value and first failing reason."""
-    timed = timed_messages(messages).withColumn("reason", quarantine_reason())
-    return timed.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "value", "reason")
+    checked = with_quarantine_reason(messages)
+    return checked.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "value", "reason")
 
 
 def usable_messages(messages: DataFrame) -> DataFrame:
     """The complement of :func:`quarantine_messages`: messages passed on downstream."""
-    timed = timed_messages(messages).withColumn("reason", quarantine_reason())
-    return timed.where(F.col("reason").isNull()).drop("reason")
+    checked = with_quarantine_reason(messages)
+    return checked.where(F.col("reason").isNull()).drop("reason")

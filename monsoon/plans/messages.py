@@ -227,3 +227,22 @@ def encoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     src = messages(spark, tables_dir).select(*MESSAGE_ID, decode_observation("value").alias("o"))
     fields = [F.col(f"o.{f}").alias(f) for f in OBSERVATION_FIELDS]
     return src.select(*MESSAGE_ID, encode_observation(*fields).alias("encoded"))
+
+
+def city_hourly_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and UTC hour: observation count, temperature spread, mean humidity and pressure, top wind."""
+    return arrival.city_hourly_conditions(messages(spark, tables_dir))
+
+
+CITY_HOURLY_CONDITIONS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE},
+firsts AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset",
+    topic) AS rn FROM timed WHERE is_object) WHERE rn = 1
+  UNION ALL SELECT *, 1 AS rn FROM timed WHERE NOT is_object)
+SELECT city, date_trunc('hour', loaded_time AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+  count(*) AS observations, min(temperature) AS min_temperature,
+  max(temperature) AS max_temperature, avg(temperature) AS avg_temperature,
+  avg(humidity) AS avg_humidity, avg(pressure) AS avg_pressure, max(wind_speed) AS max_wind_speed
+FROM firsts WHERE city IS NOT NULL AND loaded_time IS NOT NULL GROUP BY ALL
+"""
