@@ -51,14 +51,26 @@ def stored_observations(messages: DataFrame) -> DataFrame:
     return with_event_time(decode_messages(messages)).select(*STORED_OBSERVATION_COLUMNS)
 
 
-def number_text(c: Column) -> Column:
-    """Shortest round-trip decimal text; doubles keep one digit after the point."""
-    return c.cast("string")
+def number_text(c: Column, is_double: bool = True) -> Column:
+    """Shortest round-trip decimal text; doubles keep one digit after the point.
+
+    Spark writes doubles below 1e-3 or from 1e7 up in scientific notation
+    (``1.0E-4``); those are rewritten as plain decimals by way of a decimal
+    cast, whose digits come from the same shortest representation.
+    """
+    text = c.cast("string")
+    if not is_double:
+        return text
+    size = F.abs(c)
+    scientific = (size != 0) & ((size < 1e-3) | (size >= 1e7)) & ~F.isnan(c) & (size != float("inf"))
+    plain = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.regexp_replace(plain, "[.]$", ".0")
+    return F.when(scientific, plain).otherwise(text)
 
 
-def labelled(c: str, unit: str) -> Column:
+def labelled(c: str, unit: str, is_double: bool = True) -> Column:
     """``<value> <unit>``, or NULL when the value is NULL."""
-    return F.concat(number_text(F.col(c)), F.lit(f" {unit}"))
+    return F.concat(number_text(F.col(c), is_double), F.lit(f" {unit}"))
 
 
 def card_columns(temperature_unit: str = "°C") -> list[Column]:
@@ -66,8 +78,8 @@ def card_columns(temperature_unit: str = "°C") -> list[Column]:
     return [
         F.col("city"),
         labelled("temperature", temperature_unit).alias("temperature_label"),
-        labelled("humidity", "%").alias("humidity_label"),
-        labelled("pressure", "hPa").alias("pressure_label"),
+        labelled("humidity", "%", is_double=False).alias("humidity_label"),
+        labelled("pressure", "hPa", is_double=False).alias("pressure_label"),
         labelled("wind_speed", "m/s").alias("wind_label"),
         F.col("weather_description").alias("description"),
         F.col("location_timestamp").alias("updated_at"),

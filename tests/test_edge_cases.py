@@ -252,3 +252,15 @@ def test_merge_keeps_one_newest_row_per_key_and_is_idempotent(spark, stations):
     assert got == [("S1", 9.0), ("S2", 0.0), ("S3", 5.0)]
     again = merge_newest(merged, increment, target_keys_unique=True)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, merged.collect()))
+
+
+@pytest.mark.parametrize(
+    "value,text",
+    [(303.15, "303.15"), (300.0, "300.0"), (0.0, "0.0"), (0.0001, "0.0001"), (1.5e-05, "0.000015"),
+     (12345678.5, "12345678.5"), (10000000.0, "10000000.0"), (-2.5e-4, "-0.00025"), (None, None)],
+)
+def test_numbers_render_as_plain_shortest_decimals(spark, value, text):
+    from monsoon.operators.observations import number_text
+
+    df = spark.createDataFrame([(value,)], "x double")
+    assert df.select(number_text(F.col("x"))).first()[0] == text

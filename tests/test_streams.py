@@ -129,3 +129,35 @@ def test_published_values_decode_to_flattened_fields(spark, sf001):
     decoded = observations.decode_messages(published)
     flat = responses.flattened_responses(spark, sf001).drop("response_id")
     assert_same_rows(decoded, flat)
+
+
+def test_landing_stream_takes_each_file_once_across_restarts(spark):
+    """Made-up sensor files land before and after a restart of the file stream."""
+    import os
+
+    from monsoon.session import run_dir
+    from monsoon.streaming.landing import read_store, start_landing_ingest
+    from monsoon.streaming.sinks import run_until_done
+
+    base = run_dir(spark, "test_landing_stream")
+    landing = f"{base}/landing"
+    os.makedirs(landing)
+    header = "Sensor_id,location,timestamp,temp_celsius,humidity_percent,rain_mm\n"
+
+    def land(name, rows):
+        with open(f"{landing}/{name}", "w") as f:
+            f.write(header + "".join(f"Sensor_{i},Pune,2025-06-16 10:00:0{i}+05:30,20.{i},50.0,300.0\n" for i in rows))
+
+    def run():
+        run_until_done(start_landing_ingest(spark, landing, f"{base}/store", f"{base}/cp", trigger=None))
+
+    land("a.csv", [1, 2])
+    land("skip.txt", [9])
+    run()
+    land("b.csv", [3])
+    with open(f"{landing}/a.csv", "a") as f:
+        f.write("Sensor_7,Pune,2025-06-16 10:00:07+05:30,20.7,50.0,300.0\n")
+    run()
+    run()
+    got = sorted((r.file_name, r.line_no, r.Sensor_id) for r in read_store(spark, f"{base}/store").collect())
+    assert got == [("a.csv", 2, "Sensor_1"), ("a.csv", 3, "Sensor_2"), ("b.csv", 2, "Sensor_3")]
