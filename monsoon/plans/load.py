@@ -33,11 +33,17 @@ from monsoon.functions.timeops import instant_literal, to_micros
 from monsoon.operators import watermark
 from monsoon.operators.archive import archive_files
 from monsoon.operators.dedupe import newest_station_days
+from monsoon.operators.reconcile import merge_newest
 from monsoon.operators.sensors import type_sensor_lines
+from monsoon.plans.sensors import SENSOR_READINGS_SQL, sensor_readings
+from monsoon.plans.station import DEDUPE_STATION_DAYS_SQL, station_source
 from monsoon.schemas import SENSOR_FIELDS, STATION, STATION_COLUMNS, TRACKER
+from monsoon.session import run_dir
 from monsoon.sinks.tables import TableSink
 from monsoon.sources.landing import list_landing_files, read_landing_lines
-from monsoon.storage import done, mark_done
+from monsoon.sources.tables import TRACKER as TRACKER_TABLE
+from monsoon.sources.tables import read_table
+from monsoon.storage import done, mark_done, publish_version, read_current
 
 TRACKER_DESTINATION = "load_tracker"
 
@@ -205,11 +211,9 @@ def full_reload(
     rebuilt table replaces the old one as a new version (readers switch in one
     step); the watermark is stored only after that.
     """
-    from monsoon.storage import publish_version, read_current
-
-    rows = newest_station_days(station_source)
-    publish_version(rows, target_base)
-    newest = newest_insert_micros(station_source)
+    publish_version(newest_station_days(station_source), target_base)
+    rebuilt = read_current(spark, target_base, schema=STATION)
+    newest = newest_insert_micros(rebuilt)
     if newest is not None:
         tracker.append(
             spark.range(1).select(instant_literal(newest).alias("last_loaded_time"))
@@ -219,11 +223,6 @@ def full_reload(
 
 def staged_increment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the station increment with its watermark range and read the stage back."""
-    from monsoon.plans.station import station_source
-    from monsoon.session import run_dir
-    from monsoon.sources.tables import TRACKER as TRACKER_TABLE
-    from monsoon.sources.tables import read_table
-
     folder = f"{run_dir(spark, 'stage_increment')}/station"
     stage_station_increment(
         spark, station_source(spark, tables_dir), read_table(spark, tables_dir, TRACKER_TABLE), folder
@@ -239,8 +238,6 @@ def warehouse_append(
     The connector format and options are the caller's; by default the
     warehouse table is a Parquet folder under the shared folder.
     """
-    from monsoon.plans.sensors import sensor_readings
-    from monsoon.session import run_dir
 
     path = f"{run_dir(spark, 'warehouse')}/sensor_data" if fmt == "parquet" else None
     sink = TableSink("sensor_data", fmt, path, options or {})
@@ -248,14 +245,10 @@ def warehouse_append(
     return sink.read(spark)
 
 
-def _load_counts_sql() -> str:
-    from monsoon.plans.sensors import SENSOR_READINGS_SQL
-    from monsoon.plans.station import DEDUPE_STATION_DAYS_SQL
-
-    return (
-        f"SELECT (SELECT count(*) FROM ({DEDUPE_STATION_DAYS_SQL})) AS station_rows, "
-        f"(SELECT count(*) FROM ({SENSOR_READINGS_SQL})) AS sensor_rows"
-    )
+LOAD_COUNTS_SQL = (
+    f"SELECT (SELECT count(*) FROM ({DEDUPE_STATION_DAYS_SQL})) AS station_rows, "
+    f"(SELECT count(*) FROM ({SENSOR_READINGS_SQL})) AS sensor_rows"
+)
 
 
 def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,12 +258,6 @@ def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     the counts are read from the staged files, the same rows every sink of
     the load would write.
     """
-    from monsoon.plans.sensors import sensor_readings
-    from monsoon.plans.station import station_source
-    from monsoon.session import run_dir
-    from monsoon.sources.tables import TRACKER as TRACKER_TABLE
-    from monsoon.sources.tables import read_table
-
     folder = run_dir(spark, "load_counts")
     _, _, station_rows = stage_station_increment(
         spark, station_source(spark, tables_dir), read_table(spark, tables_dir, TRACKER_TABLE),
@@ -294,9 +281,6 @@ def merge_into_target(
     Pass ``target_keys_unique=True`` when the current version came from an
     earlier merge: its untouched rows are then copied without a shuffle.
     """
-    from monsoon.operators.reconcile import merge_newest
-    from monsoon.storage import publish_version, read_current
-
     current = read_current(spark, target_base, schema=STATION)
     merged = merge_newest(
         current, increment.select(*STATION_COLUMNS), target_keys_unique=target_keys_unique
@@ -304,5 +288,3 @@ def merge_into_target(
     publish_version(merged, target_base)
     return read_current(spark, target_base, schema=STATION)
 
-
-LOAD_COUNTS_SQL = _load_counts_sql()

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from monsoon.functions.timeops import utc_date
 from monsoon.operators.observations import with_quarantine_reason
 from monsoon.operators.quality import validate_sensor_rows, validate_station_days
-from monsoon.plans.messages import messages
-from monsoon.plans.sensors import sensor_readings
-from monsoon.plans.station import station_source
+from monsoon.plans.messages import DECODED_MESSAGES_CTE, messages
+from monsoon.plans.sensors import VALIDATED_SENSOR_ROWS_SQL, sensor_readings
+from monsoon.plans.station import VALIDATED_STATION_DAYS_SQL, station_source
 
 
 def daily_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,12 +41,7 @@ def daily_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failures.groupBy("input", "day", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _daily_quality_report_sql() -> str:
-    from monsoon.plans.messages import DECODED_MESSAGES_CTE
-    from monsoon.plans.sensors import VALIDATED_SENSOR_ROWS_SQL
-    from monsoon.plans.station import VALIDATED_STATION_DAYS_SQL
-
-    return f"""
+DAILY_QUALITY_REPORT_SQL = f"""
 WITH st AS ({VALIDATED_STATION_DAYS_SQL}), se AS ({VALIDATED_SENSOR_ROWS_SQL}), {DECODED_MESSAGES_CTE},
 qm AS (SELECT "timestamp", CASE WHEN NOT is_object THEN 'undecodable'
   WHEN city IS NULL THEN 'missing_city' WHEN loaded_time IS NULL THEN 'bad_time' END AS reason
@@ -60,6 +55,3 @@ SELECT input, day, reason, count(*) AS rows FROM (
     FROM qm WHERE reason IS NOT NULL)
 GROUP BY ALL
 """
-
-
-DAILY_QUALITY_REPORT_SQL = _daily_quality_report_sql()
