@@ -1,21 +1,27 @@
-"""Archive landed files: copy to a run-stamped key, verify, then delete.
+"""Archive landed files: copy to a run-stamped key, verify, then remove the original.
 
 The file list is a DataFrame (a manifest), so the copies run on executors in
 parallel through ``mapInPandas``; each task opens its files with
 ``pyarrow.fs``, which reaches local folders, HDFS and object stores alike.
-A file is deleted only after its copy reads back with the same size and
-digest. A failed copy leaves the original in place and is reported as
-``failed`` without stopping the other files.
-
-Every step is safe to repeat, so a task lost mid-way can simply rerun: the
-copy overwrites the same key, and an original already deleted by an earlier
-attempt is reported as archived when its verified copy exists.
+A copy is written under a temporary name and moved to its key, so a key only
+ever holds a complete copy. An original is removed only after its copy reads
+back with the same size and digest, and only by the ``remove_original``
+function the caller passes: the owner of the landing folder decides what may
+be deleted there. A failed copy leaves the original in place and is reported
+as ``failed`` without stopping the other files.
+
+Every step is safe to repeat, so a task lost mid-way can simply rerun: a key
+already holding the same bytes is not written again, a key holding other
+bytes is never replaced (the file is reported ``failed``), and an original
+already removed by an earlier attempt is reported as archived when its copy
+exists.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import pandas as pd
@@ -59,12 +65,14 @@ def _digest(filesystem, path: str) -> tuple[int, str]:
 
 def _copy(src_fs, dst_fs, src: str, dst: str) -> None:
     dst_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-    with src_fs.open_input_stream(src) as fin, dst_fs.open_output_stream(dst) as fout:
+    partial = f"{dst}.{uuid.uuid4().hex}.part"
+    with src_fs.open_input_stream(src) as fin, dst_fs.open_output_stream(partial) as fout:
         while True:
             block = fin.read(_CHUNK)
             if not block:
                 break
             fout.write(block)
+    dst_fs.move(partial, dst)
 
 
 def _exists(filesystem, path: str) -> bool:
@@ -73,7 +81,13 @@ def _exists(filesystem, path: str) -> bool:
     return filesystem.get_file_info(path).type == fs.FileType.File
 
 
-def _archive_one(landing_uri: str, archive_uri: str, name: str, key: str) -> str:
+def _archive_one(
+    landing_uri: str,
+    archive_uri: str,
+    name: str,
+    key: str,
+    remove_original: Callable[[str], None] | None,
+) -> str:
     src_fs, src_root = _filesystem(landing_uri)
     dst_fs, dst_root = _filesystem(archive_uri)
     src = f"{src_root.rstrip('/')}/{name}"
@@ -81,10 +95,13 @@ def _archive_one(landing_uri: str, archive_uri: str, name: str, key: str) -> str
     try:
         if not _exists(src_fs, src):
             return "archived" if _exists(dst_fs, dst) else "failed"
-        _copy(src_fs, dst_fs, src, dst)
+        if not _exists(dst_fs, dst):
+            _copy(src_fs, dst_fs, src, dst)
         if _digest(src_fs, src) != _digest(dst_fs, dst):
             return "failed"
-        src_fs.delete_file(src)
+        if remove_original is None:
+            return "copied"
+        remove_original(f"{landing_uri.rstrip('/')}/{name}")
         return "archived"
     except OSError:
         return "failed"
@@ -96,13 +113,17 @@ def archive_files(
     archive_uri: str,
     run_time: datetime,
     prefix: str = ARCHIVE_PREFIX,
+    remove_original: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Archive the '.csv' files named in ``files.file_name``; one outcome row per file.
 
-    Names not ending in '.csv' (case-sensitive) are neither copied nor
-    deleted. The result is lazy and performs the copies when evaluated:
-    callers store it once (the load job writes it beside its snapshot) rather
-    than evaluating it twice.
+    Status is ``archived`` (copied, verified and the original removed),
+    ``copied`` (verified, no ``remove_original`` given) or ``failed``.
+    ``remove_original`` receives each verified original's URI and runs on
+    executors, so it must be a plain module-level function. Names not ending
+    in '.csv' (case-sensitive) are neither copied nor removed. The result is
+    lazy and performs the copies when evaluated: callers store it once (the
+    load job writes it beside its snapshot) rather than evaluating it twice.
     """
     todo = (
         files.select("file_name")
@@ -112,11 +133,13 @@ def archive_files(
     )
 
     ship_with_tasks(__name__)
+    if remove_original is not None:
+        ship_with_tasks(remove_original.__module__)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status = [
-                _archive_one(landing_uri, archive_uri, n, k)
+                _archive_one(landing_uri, archive_uri, n, k, remove_original)
                 for n, k in zip(pdf["file_name"], pdf["archive_key"], strict=True)
             ]
             yield pdf.assign(status=status)[["file_name", "archive_key", "status"]]
@@ -131,6 +154,7 @@ def retry_archive(
     archive_uri: str,
     run_time: datetime,
     prefix: str = ARCHIVE_PREFIX,
+    remove_original: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Rerun an archive for the files still in the landing folder.
 
@@ -139,7 +163,9 @@ def retry_archive(
     folder any more, so they are never copied twice and keep their earlier
     key; the rest are archived under this run's stamp. One row per file.
     """
-    retried = archive_files(still_landed, landing_uri, archive_uri, run_time, prefix)
+    retried = archive_files(
+        still_landed, landing_uri, archive_uri, run_time, prefix, remove_original
+    )
     kept = earlier.where(F.col("status") == "archived").join(
         retried.select("file_name"), "file_name", "left_anti"
     )

@@ -22,7 +22,8 @@ source scans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -88,7 +89,7 @@ def stage_station_increment(
         instant_literal(start).alias("range_start"),
         instant_literal(end).alias("range_end"),
     )
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.parquet(folder)
     return start, end, spark.read.parquet(folder).count()
 
 
@@ -99,12 +100,12 @@ def stage_landing(
     listed = list_landing_files(spark, landing_dir).where(
         F.col("modified_at") <= instant_literal(cutoff_micros)
     )
-    listed.write.mode("overwrite").parquet(f"{folder}/manifest")
+    listed.write.parquet(f"{folder}/manifest")
     manifest = spark.read.parquet(f"{folder}/manifest")
     lines = read_landing_lines(spark, landing_dir).join(
         manifest.select("file_name"), "file_name", "left_semi"
     )
-    type_sensor_lines(lines).write.mode("overwrite").parquet(f"{folder}/sensor")
+    type_sensor_lines(lines).write.parquet(f"{folder}/sensor")
     return manifest.count(), spark.read.parquet(f"{folder}/sensor").count()
 
 
@@ -116,16 +117,23 @@ def stage_snapshot(
     run_dir: str,
     cutoff: datetime,
 ) -> Snapshot:
-    """Stage the run's snapshot once; a resumed run finds and reuses it."""
+    """Stage the run's snapshot once; a resumed run finds and reuses it.
+
+    Each attempt stages into its own fresh folder, and the completion marker
+    names the folder that finished, so an interrupted attempt's files are
+    never read and never need to be removed.
+    """
     info = done(run_dir, "snapshot")
     if info is None:
+        folder = f"{run_dir}/snapshot-{uuid.uuid4().hex}"
         start, end, station_rows = stage_station_increment(
-            spark, station_source, tracker, f"{run_dir}/station"
+            spark, station_source, tracker, f"{folder}/station"
         )
         files, sensor_rows = 0, 0
         if landing_dir is not None:
-            files, sensor_rows = stage_landing(spark, landing_dir, run_dir, to_micros(cutoff))
+            files, sensor_rows = stage_landing(spark, landing_dir, folder, to_micros(cutoff))
         info = dict(
+            folder=folder,
             range_start=start,
             range_end=end,
             station_rows=station_rows,
@@ -133,7 +141,7 @@ def stage_snapshot(
             files=files,
         )
         mark_done(run_dir, "snapshot", **info)
-    return Snapshot(folder=run_dir, **info)
+    return Snapshot(**info)
 
 
 def _append_once(run_dir: str, sink: TableSink, rows: DataFrame, count: int) -> int:
@@ -155,11 +163,15 @@ def incremental_load(
     landing_dir: str | None = None,
     archive_dir: str | None = None,
     run_time: datetime | None = None,
+    remove_archived: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Run (or resume) one load; returns ``(destination, rows_written)`` per destination.
 
     ``run_time`` (default: now) stamps the archive keys and is the landing
     cutoff: files modified later are left for the next run.
+    ``remove_archived`` is the landing folder owner's function that deletes
+    an original once its archive copy is verified; without it the files are
+    copied and kept.
     """
     run_time = run_time or datetime.now(timezone.utc)
     snap = stage_snapshot(
@@ -188,15 +200,19 @@ def incremental_load(
     written.append((TRACKER_DESTINATION, advanced["rows"]))
 
     if landing_dir is not None and archive_dir is not None and done(run_dir, "archive") is None:
-        outcome = archive_files(snap.manifest(spark), landing_dir, archive_dir, run_time)
-        outcome.write.mode("overwrite").parquet(f"{run_dir}/archive")
-        mark_done(run_dir, "archive")
+        outcome = archive_files(
+            snap.manifest(spark), landing_dir, archive_dir, run_time,
+            remove_original=remove_archived,
+        )
+        report = f"{run_dir}/archive-{uuid.uuid4().hex}"
+        outcome.write.parquet(report)
+        mark_done(run_dir, "archive", folder=report)
     return spark.createDataFrame(written, "destination string, rows_written bigint")
 
 
 def archive_outcome(spark: SparkSession, run_dir: str) -> DataFrame:
     """The archive report of a run: one row per file with its key and status."""
-    return spark.read.parquet(f"{run_dir}/archive")
+    return spark.read.parquet(done(run_dir, "archive")["folder"])
 
 
 def full_reload(
@@ -276,7 +292,7 @@ def merge_into_target(
     """Merge an increment into a versioned target so it keeps one row per station day.
 
     The merged table is written as a new version and published with one
-    pointer switch, so readers see the old table or the new one, never a
+    version marker, so readers see the old table or the new one, never a
     half-merged state. Merging the same increment again changes nothing.
     Pass ``target_keys_unique=True`` when the current version came from an
     earlier merge: its untouched rows are then copied without a shuffle.

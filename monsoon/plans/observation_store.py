@@ -64,7 +64,7 @@ def compact(
 
     The number of output files is the data size over the target size, so
     every file but possibly the last is near the target. The new files are
-    written to a fresh version folder before one pointer switch publishes
+    written to a fresh version folder before one version marker publishes
     them. Rows, columns and types are unchanged.
     """
     files = max(1, math.ceil(folder_bytes(source) / target_bytes))

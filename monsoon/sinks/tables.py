@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from monsoon.storage import CommittedTable
 
 
 @dataclass(frozen=True)
@@ -69,21 +70,18 @@ def append_to(sink: TableSink, df: DataFrame) -> None:
     sink.append(df)
 
 
-def append_load_once(df: DataFrame, path: str, load_id: str, fmt: str = "parquet") -> None:
+def append_load_once(df: DataFrame, path: str, load_id: str) -> bool:
     """Append one load to a file table so that it lands exactly once.
 
-    The rows are written under the load's own partition
-    (``load_id=<id>``) with dynamic partition overwrite: Spark's commit
-    protocol makes the files visible only when the whole write commits, so a
-    crash inside the append leaves no partial rows, and a retry of the same
-    load replaces that load's partition instead of adding a second copy.
-    Other loads' partitions are never touched.
+    The table is a :class:`~monsoon.storage.CommittedTable`: the load's rows
+    go to a fresh folder that becomes visible only when its commit marker is
+    written, so a crash inside the append shows no partial rows, and a retry
+    of a committed load is skipped instead of adding a second copy. Returns
+    ``False`` when the load had already been committed.
     """
-    (
-        df.withColumn("load_id", F.lit(load_id))
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
-        .save(path)
-    )
+    return CommittedTable(path).append_part(df, f"load-{load_id}")
+
+
+def read_loads(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Every committed load of a table written by :func:`append_load_once`."""
+    return CommittedTable(path).read(spark, schema, prefix="load-")

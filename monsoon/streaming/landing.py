@@ -3,8 +3,8 @@
 The landing folder is read as a stream of new files (each file once; the
 checkpoint remembers which were processed, and later changes to a processed
 file are not picked up). Each micro-batch is numbered and typed with the batch
-rules and written under its batch id, overwriting that batch's folder if it is
-replayed after a failure, so every line appears once in the store.
+rules and committed once under its batch id (a replayed batch is skipped or
+rewritten to a fresh folder), so every line appears once in the store.
 """
 
 from __future__ import annotations
@@ -12,10 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pyspark.sql import types as T
+
 from monsoon.operators.sensors import type_sensor_lines
+from monsoon.schemas import SENSOR_READING
 from monsoon.sources.landing import CSV_GLOB, numbered, parse_lines, with_file_position
-from monsoon.streaming.sinks import DEFAULT_TRIGGER, trigger_options
+from monsoon.streaming.sinks import DEFAULT_TRIGGER, BatchStore, trigger_options
 
+READING = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType())]
+    + SENSOR_READING.fields
+)
 READING_COLUMNS = [
     "file_name",
     "line_no",
@@ -41,10 +48,10 @@ def start_landing_ingest(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = with_file_position(reader.load(landing_dir))
 
+    sink = BatchStore(store)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = numbered(batch)
-        typed = type_sensor_lines(parse_lines(lines))
-        typed.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        sink.write_batch(type_sensor_lines(parse_lines(numbered(batch))), batch_id)
 
     return (
         files.writeStream.foreachBatch(write_batch)
@@ -56,4 +63,4 @@ def start_landing_ingest(
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The typed readings ingested so far."""
-    return spark.read.parquet(store).select(*READING_COLUMNS)
+    return BatchStore(store).read(spark, READING).select(*READING_COLUMNS)

@@ -20,6 +20,11 @@ UTC = timezone.utc
 HEADER = "Sensor_id,location,timestamp,temp_celsius,humidity_percent,rain_mm\n"
 
 
+def remove_landed(uri: str) -> None:
+    """Delete a file of the landing folder this test created."""
+    os.remove(uri)
+
+
 class Unreachable(TableSink):
     def append(self, df):
         raise OSError(f"{self.name} is unreachable")
@@ -76,6 +81,7 @@ def _run(spark, base, station, landing, sinks, run="run-1", **overrides):
         landing_dir=landing,
         archive_dir=f"{base}/archive",
         run_time=datetime.now(UTC) + timedelta(seconds=1),
+        remove_archived=remove_landed,
     )
     return {r.destination: r.rows_written for r in written.collect()}
 

@@ -89,7 +89,9 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     compacted = observation_store.compact(spark, f"{base}/small", f"{base}/big", 1 << 20)
     assert_same_rows(compacted, rows)
     assert compacted.schema == spark.read.parquet(f"{base}/small").schema
-    version = open(f"{base}/big/_CURRENT").read().strip()
+    from monsoon.storage import current_version
+
+    version = current_version(f"{base}/big")
     files = [f for f in os.listdir(f"{base}/big/{version}") if f.endswith(".parquet")]
     assert 1 <= len(files) < 40
 
