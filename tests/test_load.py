@@ -134,3 +134,30 @@ def test_rows_arriving_after_the_snapshot_wait_for_the_next_load(spark, setup):
     again = _run(spark, base, late, landing, sinks, run="run-1")
     assert again["final_station"] == 2
     assert spark.read.parquet(f"{base}/final_station").where("station_id = 'S9'").count() == 0
+
+
+def test_archive_keeps_a_file_whose_copy_fails_and_moves_the_rest(spark):
+    """Made-up landed files; one archive key is blocked by a folder so its copy fails."""
+    from monsoon.operators.archive import archive_files
+
+    base = run_dir(spark, "test_archive")
+    landing, archive = f"{base}/landing", f"{base}/archive"
+    os.makedirs(landing)
+    for name in ("a.csv", "b.csv", "c.csv", "d.CSV", "e.txt"):
+        with open(f"{landing}/{name}", "w") as f:
+            f.write(HEADER + f"{name}\n")
+    run_time = datetime(2025, 7, 1, tzinfo=UTC)
+    os.makedirs(f"{archive}/sensor_backup/20250701_000000_b.csv")
+    files = spark.createDataFrame([(n,) for n in sorted(os.listdir(landing))], "file_name string")
+    out = {r.file_name: r for r in archive_files(files, landing, archive, run_time, remove_original=remove_landed).collect()}
+    assert set(out) == {"a.csv", "b.csv", "c.csv"}
+    assert out["a.csv"].status == "archived" and out["b.csv"].status == "failed"
+    assert out["a.csv"].archive_key == "sensor_backup/20250701_000000_a.csv"
+    assert sorted(os.listdir(landing)) == ["b.csv", "d.CSV", "e.txt"]
+    with open(f"{archive}/sensor_backup/20250701_000000_c.csv") as f:
+        assert f.read() == HEADER + "c.csv\n"
+
+    still = spark.createDataFrame([(n,) for n in sorted(os.listdir(landing))], "file_name string")
+    kept = archive_files(still, landing, f"{base}/archive-2", run_time).collect()
+    assert [(r.file_name, r.status) for r in kept] == [("b.csv", "copied")]
+    assert sorted(os.listdir(landing)) == ["b.csv", "d.CSV", "e.txt"]
