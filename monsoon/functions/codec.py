@@ -17,9 +17,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# JSON has no NaN or Infinity: a string such as "NaN" in a number field is
+# the wrong kind of value, not a number.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+
+
 def decode_observation(value: Column | str) -> Column:
     """Struct of the nine observation fields parsed from JSON bytes or text."""
-    return F.from_json(_col(value).cast("string"), OBSERVATION)
+    return F.from_json(_col(value).cast("string"), OBSERVATION, JSON_OPTIONS)
 
 
 def is_json_object(value: Column | str) -> Column:
@@ -44,7 +49,7 @@ def encode_observation(*fields: Column | str) -> Column:
 
 def decode_response_body(body: Column | str) -> Column:
     """Struct of the API response fields an observation is built from."""
-    return F.from_json(_col(body), RESPONSE_BODY)
+    return F.from_json(_col(body), RESPONSE_BODY, JSON_OPTIONS)
 
 
 def observation_from_body(body: Column | str) -> list[Column]:

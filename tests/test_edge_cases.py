@@ -226,6 +226,8 @@ def test_flatten_takes_first_weather_and_nulls_missing_fields(spark):
         (b"{}", None, None, None),
         (b'[{"city": "A"}]', None, None, None),
         (b"\xff\xfelocation", None, None, None),
+        (b'{"city": "A", "temperature": "NaN"}', "A", None, None),
+        (b'{"city": "A", "temperature": "300"}', "A", None, None),
     ],
 )
 def test_decoding_is_tolerant_per_field(spark, value, city, humidity, temperature):
