@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.functions.timeops import LOCAL_OFFSET_MINUTES, shift
+from monsoon.functions.timeops import LOCAL_OFFSET_MINUTES, shift, utc_date
 from monsoon.operators import quality, reconcile, watermark
 from monsoon.operators.dedupe import exact_copies, newest_station_days
 from monsoon.schemas import STATION_COLUMNS
@@ -237,3 +237,63 @@ def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01
         .cast("double")
         .alias("keys_est"),
     )
+
+
+def report_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC insert day: how many days behind their insert the reported dates lie.
+
+    Rows without a date or insert time are left out. Exact partial aggregates
+    (count, min, mean, max), so a busy day costs no more than a quiet one.
+    """
+    rows = station_source(spark, tables_dir).where(
+        F.col("date").isNotNull() & F.col("loaded_time").isNotNull()
+    )
+    day = utc_date("loaded_time")
+    lag = F.datediff(day, F.col("date"))
+    return rows.groupBy(day.alias("insert_day")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(lag).alias("min_lag_days"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+REPORT_LAG_SQL = """
+SELECT CAST(loaded_time AT TIME ZONE 'UTC' AS DATE) AS insert_day, count(*) AS rows,
+  min(CAST(loaded_time AT TIME ZONE 'UTC' AS DATE) - date) AS min_lag_days,
+  avg(CAST(loaded_time AT TIME ZONE 'UTC' AS DATE) - date) AS avg_lag_days,
+  max(CAST(loaded_time AT TIME ZONE 'UTC' AS DATE) - date) AS max_lag_days
+FROM station_data WHERE date IS NOT NULL AND loaded_time IS NOT NULL GROUP BY 1
+"""
+
+
+def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station in the target, each day inside its reported range with no row.
+
+    The range is the station's first to last reported date. Days are
+    generated per station from that range (bounded by its length, not by the
+    station's row count) and matched against the distinct days present, so a
+    station with very many rows is reduced before the join.
+    """
+    target = station_target(spark, tables_dir).where(
+        F.col("station_id").isNotNull() & F.col("date").isNotNull()
+    )
+    present = target.select("station_id", F.col("date").alias("day")).distinct()
+    spans = target.groupBy("station_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = spans.select(
+        "station_id", F.explode(F.sequence("first", "last")).alias("day")
+    )
+    return days.join(present, ["station_id", "day"], "left_anti").select(
+        "station_id", F.col("day").alias("missing_day")
+    )
+
+
+COVERAGE_GAPS_SQL = """
+WITH t AS (SELECT station_id, date FROM final_station
+           WHERE station_id IS NOT NULL AND date IS NOT NULL),
+spans AS (SELECT station_id, min(date) AS first, max(date) AS last FROM t GROUP BY 1),
+days AS (SELECT station_id, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM spans)
+SELECT station_id, day AS missing_day FROM days
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.station_id = days.station_id AND t.date = days.day)
+"""
