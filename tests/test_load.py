@@ -161,3 +161,27 @@ def test_archive_keeps_a_file_whose_copy_fails_and_moves_the_rest(spark):
     kept = archive_files(still, landing, f"{base}/archive-2", run_time).collect()
     assert [(r.file_name, r.status) for r in kept] == [("b.csv", "copied")]
     assert sorted(os.listdir(landing)) == ["b.csv", "d.CSV", "e.txt"]
+
+
+def test_line_numbers_hold_when_a_file_is_split_across_tasks(spark):
+    """A made-up landing file large enough to be read as many input splits."""
+    from monsoon.sources.landing import read_landing_lines
+
+    base = run_dir(spark, "test_split_lines")
+    os.makedirs(base)
+    with open(f"{base}/big.csv", "w") as f:
+        f.write(HEADER)
+        for i in range(5000):
+            f.write(f"Sensor_{1000 + i % 9000},Place {i},2025-06-16 10:00:00+05:30,{i % 50}.5,50.0,300.0\n")
+    with open(f"{base}/small.csv", "w") as f:
+        f.write(HEADER + "Sensor_1,Pune,2025-06-16 10:00:00+05:30,20.0,50.0,300.0\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = read_landing_lines(spark, base)
+        assert lines.rdd.getNumPartitions() > 10
+        got = sorted((r.file_name, r.line_no, r.location) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = sorted([("big.csv", i + 2, f"Place {i}") for i in range(5000)] + [("small.csv", 2, "Pune")])
+    assert got == expected
