@@ -5,6 +5,11 @@ DataFrame, so Spark sends it to the database inside the generated ``WHERE``
 clause (it shows as ``PushedFilters``) instead of splicing text into SQL.
 Reading in parallel needs a numeric or time column and its bounds: Spark then
 issues one range query per partition.
+
+A database column holding wall-clock times without a zone is read as a time
+in the session zone. Run the session (or the connection's server zone
+option) in the zone the database writes, so each value keeps its instant;
+the watermark itself is carried as epoch microseconds and never shifted.
 """
 
 from __future__ import annotations
