@@ -161,3 +161,36 @@ def test_landing_stream_takes_each_file_once_across_restarts(spark):
     run()
     got = sorted((r.file_name, r.line_no, r.Sensor_id) for r in read_store(spark, f"{base}/store").collect())
     assert got == [("a.csv", 2, "Sensor_1"), ("a.csv", 3, "Sensor_2"), ("b.csv", 2, "Sensor_3")]
+
+
+def test_stateful_streams_do_not_depend_on_micro_batch_boundaries(spark, sf001):
+    from monsoon.schemas import MESSAGE, STORED_OBSERVATION, STORED_OBSERVATION_COLUMNS
+    from monsoon.session import run_dir
+    from monsoon.streaming.sinks import UpdateLog, run_until_done, start_parquet_append
+    from monsoon.streaming.sources import file_table_stream
+    from monsoon.streaming.stateful import latest_per_city_stream
+
+    base = run_dir(spark, "test_batches")
+    topic = messages.messages(spark, sf001)
+    topic.repartitionByRange(6, "timestamp").sortWithinPartitions("timestamp").write.parquet(
+        f"{base}/topic"
+    )
+
+    def stream():
+        return file_table_stream(spark, f"{base}/topic", MESSAGE, max_files_per_trigger=1)
+
+    for name, transform, expected in (
+        ("dedupe", dedupe_stream, arrival.redeliveries_within(topic, 3600)),
+        ("late", late_stream, messages.late_messages(spark, sf001)),
+    ):
+        q = start_parquet_append(transform(stream()), f"{base}/{name}", f"{base}/{name}-cp", None)
+        run_until_done(q)
+        assert sum(1 for p in q.recentProgress if p["numInputRows"] > 0) >= 6
+        assert_same_rows(spark.read.parquet(f"{base}/{name}").select(*expected.columns), expected)
+
+    log = UpdateLog(f"{base}/latest", ("city",))
+    run_until_done(log.start(latest_per_city_stream(stream()), f"{base}/latest-cp", None))
+    assert_same_rows(
+        log.read(spark, STORED_OBSERVATION_COLUMNS, STORED_OBSERVATION),
+        messages.latest_per_city(spark, sf001),
+    )
