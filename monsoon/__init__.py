@@ -1,0 +1,3 @@
+"""monsoon: weather and sensor pipelines on Spark DataFrames and Structured Streaming."""
+
+__version__ = "0.1.0"

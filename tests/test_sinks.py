@@ -153,3 +153,13 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     shifted = station.shifted_insert_times(spark, sf001)
     plan = shifted._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<loaded_time:timestamp>" in plan
+
+
+def test_command_line_runs_a_query(spark, sf001, capsys):
+    from monsoon.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "dedupe_station_days" in capsys.readouterr().out
+    out = f"{run_dir(spark, 'test_cli')}/result"
+    assert main(["run", "dedupe_station_days", sf001, out]) == 0
+    assert_same_rows(spark.read.parquet(out), station.dedupe_station_days(spark, sf001))
