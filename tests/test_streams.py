@@ -194,3 +194,12 @@ def test_stateful_streams_do_not_depend_on_micro_batch_boundaries(spark, sf001):
         log.read(spark, STORED_OBSERVATION_COLUMNS, STORED_OBSERVATION),
         messages.latest_per_city(spark, sf001),
     )
+
+
+def test_crowded_buckets_split_without_changing_results(spark, sf001):
+    topic = messages.messages(spark, sf001)
+    assert_same_rows(arrival.late_messages(topic, max_bucket_rows=5), messages.late_messages(spark, sf001))
+    assert_same_rows(
+        arrival.redeliveries_within(topic, 3600, max_bucket_rows=1),
+        arrival.redeliveries_within(topic, 3600),
+    )
