@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from support import multiset_diff, spark_rows
 
 from monsoon.functions.codec import decode_observation
@@ -170,11 +171,21 @@ def test_stateful_streams_do_not_depend_on_micro_batch_boundaries(spark, sf001):
     from monsoon.streaming.sources import file_table_stream
     from monsoon.streaming.stateful import latest_per_city_stream
 
+    import time
+
     base = run_dir(spark, "test_batches")
     topic = messages.messages(spark, sf001)
-    topic.repartitionByRange(6, "timestamp").sortWithinPartitions("timestamp").write.parquet(
-        f"{base}/topic"
-    )
+    micros = topic.select(F.unix_micros("timestamp").alias("t"))
+    cuts = micros.approxQuantile("t", [i / 6 for i in range(1, 6)], 0.0)
+    bounds = [None, *cuts, None]
+    for lo, hi in zip(bounds, bounds[1:], strict=False):
+        part = topic
+        if lo is not None:
+            part = part.where(F.unix_micros("timestamp") > lo)
+        if hi is not None:
+            part = part.where(F.unix_micros("timestamp") <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{base}/topic")
+        time.sleep(1.1)
 
     def stream():
         return file_table_stream(spark, f"{base}/topic", MESSAGE, max_files_per_trigger=1)
