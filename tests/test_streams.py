@@ -214,3 +214,31 @@ def test_crowded_buckets_split_without_changing_results(spark, sf001):
         arrival.redeliveries_within(topic, 3600, max_bucket_rows=1),
         arrival.redeliveries_within(topic, 3600),
     )
+
+
+def test_dedupe_stream_never_drops_messages_of_a_lagging_partition(spark):
+    """Made-up messages: partition 1 lags two hours behind partition 0."""
+    import time
+    from datetime import datetime, timedelta, timezone
+
+    from monsoon.schemas import MESSAGE
+    from monsoon.session import run_dir
+    from monsoon.streaming.sinks import run_until_done, start_parquet_append
+    from monsoon.streaming.sources import file_table_stream
+
+    t0 = datetime(2025, 6, 8, 9, 0, tzinfo=timezone.utc)
+    a = b'{"location_timestamp": "2025-06-08T09:00:00Z", "city": "A"}'
+    b = b'{"location_timestamp": "2025-06-08T09:40:00Z", "city": "B"}'
+    first = [(None, a, "t", 0, 0, t0, 0), (None, b"{}", "t", 0, 1, t0 + timedelta(hours=3), 0)]
+    later = [
+        (None, a, "t", 1, 0, t0 + timedelta(minutes=30), 0),
+        (None, b, "t", 1, 1, t0 + timedelta(minutes=40), 0),
+    ]
+    base = run_dir(spark, "test_lagging")
+    for rows in (first, later):
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        time.sleep(1.1)
+    source = file_table_stream(spark, f"{base}/in", MESSAGE, max_files_per_trigger=1)
+    run_until_done(start_parquet_append(dedupe_stream(source), f"{base}/out", f"{base}/cp", None))
+    kept = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{base}/out").collect())
+    assert kept == [(0, 0), (0, 1), (1, 1)]
