@@ -9,15 +9,18 @@ run JVM-side; the counts are partial aggregates, merged in one shuffle.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monsoon.functions.timeops import utc_date
 from monsoon.operators.observations import with_quarantine_reason
-from monsoon.operators.quality import validate_sensor_rows, validate_station_days
+from monsoon.operators.quality import split_valid, validate_sensor_rows, validate_station_days
 from monsoon.plans.messages import DECODED_MESSAGES_CTE, messages
 from monsoon.plans.sensors import VALIDATED_SENSOR_ROWS_SQL, sensor_readings
 from monsoon.plans.station import VALIDATED_STATION_DAYS_SQL, station_source
+from monsoon.sinks.tables import TableSink
 
 
 def daily_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +58,28 @@ SELECT input, day, reason, count(*) AS rows FROM (
     FROM qm WHERE reason IS NOT NULL)
 GROUP BY ALL
 """
+
+
+def route_checked(
+    spark: SparkSession,
+    checked: DataFrame,
+    destination: TableSink,
+    quarantine: TableSink,
+    run_dir: str,
+) -> tuple[int, int]:
+    """Send valid rows to ``destination`` and failing rows, with their reason, to ``quarantine``.
+
+    ``checked`` carries ``valid`` and ``reason`` (from a validator). It is
+    evaluated once: the checked rows are staged as Parquet in a fresh folder
+    of ``run_dir`` and both sinks read the stage, so they split one identical
+    set of rows. Returns ``(valid rows, quarantined rows)``.
+    """
+    stage = f"{run_dir}/checked-{uuid.uuid4().hex}"
+    checked.write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    valid, failing = split_valid(staged)
+    destination.append(valid)
+    quarantine.append(failing)
+    counts = staged.groupBy("valid").count().collect()
+    by_flag = {r["valid"]: r["count"] for r in counts}
+    return by_flag.get(True, 0), by_flag.get(False, 0)

@@ -185,3 +185,18 @@ def test_line_numbers_hold_when_a_file_is_split_across_tasks(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     expected = sorted([("big.csv", i + 2, f"Place {i}") for i in range(5000)] + [("small.csv", 2, "Pune")])
     assert got == expected
+
+
+def test_checked_rows_are_routed_once_to_destination_and_quarantine(spark, sf001):
+    from monsoon.operators.quality import validate_station_days
+    from monsoon.plans.quality import route_checked
+    from monsoon.plans.station import station_source
+
+    base = run_dir(spark, "test_route")
+    checked = validate_station_days(station_source(spark, sf001))
+    good, bad = route_checked(
+        spark, checked, file_sink("final_station", f"{base}/good"), file_sink("quarantine", f"{base}/bad"), base
+    )
+    assert good == checked.where("valid").count() and bad == checked.where("NOT valid").count()
+    assert spark.read.parquet(f"{base}/good").columns == station_source(spark, sf001).columns
+    assert spark.read.parquet(f"{base}/bad").where("reason IS NULL").count() == 0

@@ -242,3 +242,20 @@ def test_dedupe_stream_never_drops_messages_of_a_lagging_partition(spark):
     run_until_done(start_parquet_append(dedupe_stream(source), f"{base}/out", f"{base}/cp", None))
     kept = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{base}/out").collect())
     assert kept == [(0, 0), (0, 1), (1, 1)]
+
+
+def test_quarantine_split_partitions_the_stream(spark, sf001):
+    from monsoon.session import run_dir
+    from monsoon.streaming.sinks import BatchStore, run_until_done
+    from monsoon.streaming.sources import captured_message_stream
+
+    base = run_dir(spark, "test_quarantine_split")
+    source = captured_message_stream(spark, sf001, "earliest", jobs.MESSAGE_GLOB)
+    run_until_done(
+        jobs.start_quarantine_split(source, f"{base}/usable", f"{base}/quarantine", f"{base}/cp", None)
+    )
+    quarantined = BatchStore(f"{base}/quarantine").read(spark).drop("batch")
+    assert_same_rows(quarantined, messages.quarantined_messages(spark, sf001))
+    usable = BatchStore(f"{base}/usable").read(spark).drop("batch")
+    expected = observations.usable_messages(messages.messages(spark, sf001))
+    assert_same_rows(usable, expected.select(*usable.columns))
