@@ -239,7 +239,8 @@ def test_dedupe_stream_never_drops_messages_of_a_lagging_partition(spark):
         spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(f"{base}/in")
         time.sleep(1.1)
     source = file_table_stream(spark, f"{base}/in", MESSAGE, max_files_per_trigger=1)
-    run_until_done(start_parquet_append(dedupe_stream(source), f"{base}/out", f"{base}/cp", None))
+    kept_stream = dedupe_stream(source, retain_seconds=4 * 3600)
+    run_until_done(start_parquet_append(kept_stream, f"{base}/out", f"{base}/cp", None))
     kept = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{base}/out").collect())
     assert kept == [(0, 0), (0, 1), (1, 1)]
 
