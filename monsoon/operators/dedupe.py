@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from monsoon.schemas import STATION_KEY
+
 
 def keep_greatest(
     df: DataFrame, keys: Sequence[str], order: Sequence[str]
@@ -44,7 +46,7 @@ def newest_station_days(df: DataFrame) -> DataFrame:
     survivor is therefore the same on every run, and applying the operator
     twice changes nothing.
     """
-    return keep_greatest(df, ["station_id", "date"], STATION_SURVIVOR_ORDER)
+    return keep_greatest(df, STATION_KEY, STATION_SURVIVOR_ORDER)
 
 
 def first_copy(

@@ -66,10 +66,6 @@ def file_sink(name: str, path: str, fmt: str = "parquet") -> TableSink:
     return TableSink(name=name, format=fmt, path=path)
 
 
-def append_to(sink: TableSink, df: DataFrame) -> None:
-    sink.append(df)
-
-
 def append_load_once(df: DataFrame, path: str, load_id: str) -> bool:
     """Append one load to a file table so that it lands exactly once.
 

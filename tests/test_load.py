@@ -11,7 +11,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from monsoon.plans.load import incremental_load
+from monsoon.plans.load import archive_outcome, incremental_load
 from monsoon.schemas import STATION, TRACKER
 from monsoon.session import run_dir
 from monsoon.sinks.tables import TableSink, file_sink
@@ -101,6 +101,8 @@ def test_load_writes_every_destination_once_then_advances_and_archives(spark, se
         datetime(2025, 6, 16, 0, 0, 9, tzinfo=UTC).timestamp() * 1_000_000
     )
     assert sorted(os.listdir(landing)) == ["notes.txt"]
+    report = archive_outcome(spark, f"{base}/run-1").collect()
+    assert sorted((r.file_name, r.status) for r in report) == [("a.csv", "archived"), ("b.csv", "archived")]
     picked = spark.read.parquet(f"{base}/final_station").where("station_id = 'S1'").first()
     assert picked.min_temp == 3.0
 
