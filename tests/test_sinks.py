@@ -163,3 +163,25 @@ def test_command_line_runs_a_query(spark, sf001, capsys):
     out = f"{run_dir(spark, 'test_cli')}/result"
     assert main(["run", "dedupe_station_days", sf001, out]) == 0
     assert_same_rows(spark.read.parquet(out), station.dedupe_station_days(spark, sf001))
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_query_plans_pairs_or_nested_loops(spark, sf001):
+    from test_sql_statements import CASES
+
+    for query, _ in CASES:
+        plan = _plan(query(spark, sf001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (query.__name__, bad)
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, sf001):
+    dedupe = _plan(station.dedupe_station_days(spark, sf001))
+    assert "WindowGroupLimit" in dedupe and "Partial" in dedupe
+    latest = _plan(messages.latest_per_city(spark, sf001))
+    assert latest.count("Aggregate") >= 2 and "partial_max_by" in latest
+    copies = _plan(sensors.unique_sensor_readings(spark, sf001))
+    assert "partial_min" in copies
