@@ -260,3 +260,17 @@ def test_quarantine_split_partitions_the_stream(spark, sf001):
     usable = BatchStore(f"{base}/usable").read(spark).drop("batch")
     expected = observations.usable_messages(messages.messages(spark, sf001))
     assert_same_rows(usable, expected.select(*usable.columns))
+
+
+def test_ingest_can_lay_out_files_by_event_day(spark, sf001):
+    from monsoon.functions.timeops import utc_date
+    from monsoon.session import run_dir
+    from monsoon.streaming.sinks import run_until_done
+    from monsoon.streaming.sources import captured_message_stream
+
+    base = run_dir(spark, "test_ingest_by_day")
+    source = captured_message_stream(spark, sf001, "earliest", jobs.MESSAGE_GLOB)
+    run_until_done(jobs.start_ingest(source, f"{base}/out", f"{base}/cp", None, partition_by_day=True))
+    landed = spark.read.parquet(f"{base}/out")
+    expected = stored_observations(messages.messages(spark, sf001)).withColumn("day", utc_date("loaded_time"))
+    assert_same_rows(landed.select(*expected.columns), expected)
