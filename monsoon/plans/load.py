@@ -44,7 +44,14 @@ from monsoon.sinks.tables import TableSink
 from monsoon.sources.landing import list_landing_files, read_landing_lines
 from monsoon.sources.tables import TRACKER as TRACKER_TABLE
 from monsoon.sources.tables import read_table
-from monsoon.storage import done, mark_done, publish_version, read_current
+from monsoon.storage import (
+    completed,
+    done,
+    filesystem,
+    mark_done,
+    publish_version,
+    read_current,
+)
 
 TRACKER_DESTINATION = "load_tracker"
 
@@ -149,7 +156,7 @@ def _append_once(run_dir: str, sink: TableSink, rows: DataFrame, count: int) ->
     if marker is not None:
         return marker["rows"]
     sink.append(rows)
-    mark_done(run_dir, f"sink-{sink.name}", rows=count)
+    mark_done(run_dir, f"sink-{sink.name}", name=sink.name, rows=count)
     return count
 
 
@@ -304,3 +311,59 @@ def merge_into_target(
     publish_version(merged, target_base)
     return read_current(spark, target_base, schema=STATION)
 
+
+
+def load_history(spark: SparkSession, runs_root: str) -> DataFrame:
+    """One row per load run folder under ``runs_root``, read from its completion markers.
+
+    Shows the range each run staged, the rows written per destination so far,
+    whether the watermark moved and whether the files were archived; a run
+    that failed part-way shows only the steps it finished. Only the small
+    marker files are read.
+    """
+    from pyarrow import fs
+
+    f, root = filesystem(runs_root)
+    rows = []
+    if f.get_file_info(root).type != fs.FileType.NotFound:
+        for info in f.get_file_info(fs.FileSelector(root)):
+            if info.type != fs.FileType.Directory:
+                continue
+            run = f"{runs_root.rstrip('/')}/{info.base_name}"
+            snapshot = done(run, "snapshot")
+            if snapshot is None:
+                continue
+            sinks = {
+                step["name"]: step["rows"] for step in completed(run, "sink-") if "name" in step
+            }
+            mark = done(run, "watermark")
+            rows.append(
+                (
+                    info.base_name,
+                    snapshot["range_start"],
+                    snapshot["range_end"],
+                    snapshot["station_rows"],
+                    snapshot["sensor_rows"],
+                    snapshot["files"],
+                    sinks,
+                    None if mark is None else mark["rows"] > 0,
+                    done(run, "archive") is not None,
+                )
+            )
+    raw = (
+        "run string, range_start bigint, range_end bigint, station_rows bigint, "
+        "sensor_rows bigint, files bigint, destinations map<string,bigint>, "
+        "watermark_advanced boolean, archived boolean"
+    )
+    history = spark.createDataFrame(rows, raw)
+    return history.select(
+        "run",
+        F.timestamp_micros("range_start").alias("range_start"),
+        F.timestamp_micros("range_end").alias("range_end"),
+        "station_rows",
+        "sensor_rows",
+        "files",
+        "destinations",
+        "watermark_advanced",
+        "archived",
+    )

@@ -202,3 +202,24 @@ def test_checked_rows_are_routed_once_to_destination_and_quarantine(spark, sf001
     assert good == checked.where("valid").count() and bad == checked.where("NOT valid").count()
     assert spark.read.parquet(f"{base}/good").columns == station_source(spark, sf001).columns
     assert spark.read.parquet(f"{base}/bad").where("reason IS NULL").count() == 0
+
+
+def test_load_history_reports_each_run_from_its_markers(spark, setup):
+    from monsoon.plans.load import load_history
+
+    base, station, landing, sinks = setup
+    broken = [sinks["station_sinks"][0], Unreachable("weather_station_data", "parquet", "unused")]
+    with pytest.raises(OSError):
+        _run(spark, base, station, landing, sinks, run="runs/a", station_sinks=broken)
+    history = {r.run: r for r in load_history(spark, f"{base}/runs").collect()}
+    assert set(history) == {"a"}
+    failed = history["a"]
+    assert failed.destinations == {"final_station": 2}
+    assert failed.watermark_advanced is None and failed.archived is False
+    _run(spark, base, station, landing, sinks, run="runs/a")
+    done_run = load_history(spark, f"{base}/runs").first()
+    assert done_run.destinations == {
+        "final_station": 2, "weather_station_data": 2, "final_sensor": 3, "sensor_data": 3,
+    }
+    assert done_run.watermark_advanced is True and done_run.archived is True
+    assert done_run.station_rows == 2 and done_run.sensor_rows == 3 and done_run.files == 2
