@@ -1,6 +1,6 @@
 """JSON encoding and decoding of observation messages, kept JVM-side.
 
-Decoding is tolerant: a message that is not one JSON object yields a row of
+A message that is not exactly one JSON object in valid UTF-8 yields a row of
 NULLs, and a field of the wrong JSON kind nulls only itself. Encoding writes
 NULL fields out as ``null`` so a consumer always sees all nine keys.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from monsoon.schemas import OBSERVATION, OBSERVATION_FIELDS, RESPONSE_BODY
 
@@ -22,9 +23,41 @@ def _col(c: Column | str) -> Column:
 JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 
+# Text fields are parsed as variants, which remember whether a value was a string.
+_PARSED = T.StructType(
+    [
+        T.StructField(f.name, T.VariantType() if f.dataType == T.StringType() else f.dataType)
+        for f in OBSERVATION
+    ]
+)
+
+
+def _one_value(value: Column | str, kind: T.DataType) -> Column:
+    """An array whose first of two entries is the JSON value that ``value`` holds.
+
+    The parser ignores what follows a complete value. Closing an array after
+    the text, with one more entry, makes trailing text an error or a different count.
+    """
+    text = _col(value).cast("string")
+    whole = F.when(F.is_valid_utf8(text), F.concat(F.lit("["), text, F.lit(",{}]")))
+    return F.from_json(whole, T.ArrayType(kind), JSON_OPTIONS)
+
+
 def decode_observation(value: Column | str) -> Column:
     """Struct of the nine observation fields parsed from JSON bytes or text."""
-    return F.from_json(_col(value).cast("string"), OBSERVATION, JSON_OPTIONS)
+
+    def field(parsed: Column, f: T.StructField) -> Column:
+        c = parsed[f.name]
+        if f.dataType == T.StringType():
+            c = F.when(F.schema_of_variant(c) == "STRING", F.try_variant_get(c, "$", "string"))
+        return c.alias(f.name)
+
+    def typed(parsed: Column) -> Column:
+        first = F.get(parsed, 0)
+        return F.when(F.size(parsed) == 2, F.struct(*[field(first, f) for f in OBSERVATION]))
+
+    # The one-entry array binds the parsed value, so that it is parsed once.
+    return F.get(F.transform(F.array(_one_value(value, _PARSED)), typed), 0)
 
 
 def is_json_object(value: Column | str) -> Column:
@@ -35,8 +68,8 @@ def is_json_object(value: Column | str) -> Column:
     recognised by parsing the text as a string map, which fails for anything
     but an object.
     """
-    parsed = F.from_json(_col(value).cast("string"), "map<string,string>")
-    return F.coalesce(parsed.isNotNull(), F.lit(False))
+    parsed = _one_value(value, T.MapType(T.StringType(), T.StringType()))
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull(), F.lit(False))
 
 
 def encode_observation(*fields: Column | str) -> Column:

@@ -34,6 +34,7 @@ from monsoon.functions.timeops import run_stamp
 ARCHIVE_PREFIX = "sensor_backup/"
 CSV_SUFFIX = ".csv"
 _CHUNK = 8 * 1024 * 1024
+COPY_TASKS = 32
 OUTCOME_SCHEMA = "file_name string, archive_key string, status string"
 
 
@@ -47,7 +48,8 @@ def archive_key(file_name: Column | str, run_time: datetime, prefix: str = ARCHI
 def _filesystem(uri: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(uri)
+    # Hadoop names the S3 scheme s3a; pyarrow knows it as s3.
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _digest(filesystem, path: str) -> tuple[int, str]:
@@ -114,6 +116,7 @@ def archive_files(
     run_time: datetime,
     prefix: str = ARCHIVE_PREFIX,
     remove_original: Callable[[str], None] | None = None,
+    tasks: int = COPY_TASKS,
 ) -> DataFrame:
     """Archive the '.csv' files named in ``files.file_name``; one outcome row per file.
 
@@ -124,6 +127,7 @@ def archive_files(
     in '.csv' (case-sensitive) are neither copied nor removed. The result is
     lazy and performs the copies when evaluated: callers store it once (the
     load job writes it beside its snapshot) rather than evaluating it twice.
+    The files are dealt to ``tasks`` tasks, however short their list is.
     """
     todo = (
         files.select("file_name")
@@ -144,7 +148,7 @@ def archive_files(
             ]
             yield pdf.assign(status=status)[["file_name", "archive_key", "status"]]
 
-    return todo.mapInPandas(run, OUTCOME_SCHEMA)
+    return todo.repartition(tasks, "file_name").mapInPandas(run, OUTCOME_SCHEMA)
 
 
 def retry_archive(

@@ -55,17 +55,20 @@ def number_text(c: Column, is_double: bool = True) -> Column:
     """Shortest round-trip decimal text; doubles keep one digit after the point.
 
     Spark writes doubles below 1e-3 or from 1e7 up in scientific notation
-    (``1.0E-4``); those are rewritten as plain decimals by way of a decimal
-    cast, whose digits come from the same shortest representation.
+    (``1.0E-4``); those are rewritten as plain decimals by moving the point
+    through the same digits, at any size.
     """
     text = c.cast("string")
     if not is_double:
         return text
-    size = F.abs(c)
-    scientific = (size != 0) & ((size < 1e-3) | (size >= 1e7)) & ~F.isnan(c) & (size != float("inf"))
-    plain = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.regexp_replace(plain, "[.]$", ".0")
-    return F.when(scientific, plain).otherwise(text)
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), "^-|[.]0$|[.]", "")
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.lit(0)), "0")
+    part = F.substring(digits, exponent + 2, F.length(digits))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.concat(whole, F.lit("."), F.when(part == "", "0").otherwise(part))
+    plain = F.concat(F.when(c < 0, "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def labelled(c: str, unit: str, is_double: bool = True) -> Column:

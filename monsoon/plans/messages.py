@@ -25,7 +25,7 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # take any non-null JSON value as text, doubles any JSON number, ints only JSON
 # integers in range. Event time needs a 'T', 0 to 6 fraction digits and a zone.
 def _text(p: str) -> str:
-    return f"CASE WHEN json_type(_j, '$.{p}') <> 'NULL' THEN json_extract_string(_j, '$.{p}') END"
+    return f"CASE WHEN json_type(_j, '$.{p}') = 'VARCHAR' THEN json_extract_string(_j, '$.{p}') END"
 
 
 def _double(p: str) -> str:

@@ -17,13 +17,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 
+def object_store_uri(uri: str) -> str:
+    """``uri`` with Hadoop's names of the S3 scheme (``s3a``, ``s3n``) as pyarrow's ``s3``."""
+    scheme, mark, rest = uri.partition("://")
+    return f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri
+
+
 def filesystem(uri: str):
     """``(pyarrow FileSystem, path)`` for a local path or a URI with a scheme."""
     from pyarrow import fs
 
     if uri.startswith("file:") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:") :]
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(object_store_uri(uri))
 
 
 def exists(uri: str) -> bool:

@@ -14,6 +14,7 @@ from monsoon.functions.codec import decode_observation
 from monsoon.functions.timeops import parse_iso_instant, parse_offset_timestamp, shift, to_micros
 from monsoon.operators import watermark
 from monsoon.operators.dedupe import newest_station_days
+from monsoon.operators.observations import number_text
 from monsoon.operators.responses import failed_responses, flatten_responses, successful_responses
 from monsoon.operators.sensors import parse_measure, type_sensor_lines
 from monsoon.schemas import API_RESPONSE, SENSOR_LINE, STATION, TRACKER
@@ -266,3 +267,48 @@ def test_numbers_render_as_plain_shortest_decimals(spark, value, text):
 
     df = spark.createDataFrame([(value,)], "x double")
     assert df.select(number_text(F.col("x"))).first()[0] == text
+
+
+@pytest.mark.parametrize(
+    "value,text",
+    [(1e21, "1000000000000000000000.0"), (1e-20, "0." + "0" * 19 + "1"), (-1.25e8, "-125000000.0"),
+     (12345678.5, "12345678.5"), (-1.5e-4, "-0.00015"), (0.0, "0.0")],
+)
+def test_labels_of_very_large_and_small_numbers(spark, value, text):
+    row = spark.createDataFrame([(value,)], "x double").select(number_text(F.col("x"))).first()
+    assert row[0] == text and float(row[0]) == value
+
+
+# Messages made up for the test, each broken in one way.
+@pytest.mark.parametrize(
+    "value,is_object,city,humidity",
+    [
+        (b'{"city":"A","humidity":62}', True, "A", 62),
+        (b' {"city":"A","humidity":"62"} ', True, "A", None),
+        (b'{"city":5,"humidity":62}', True, None, 62),
+        (b'{"city":{"a":1},"humidity":62}', True, None, 62),
+        (b'{"city":null,"humidity":62.5}', True, None, None),
+        (b'{"city":"A"} x', False, None, None),
+        (b'{"city":"A"}]', False, None, None),
+        (b'{"city":"A"},{"city":"B"}', False, None, None),
+        (b'{"city":"\xff","humidity":62}', False, None, None),
+        (b'[{"city":"A"}]', False, None, None),
+        (b"{}", True, None, None),
+        (b"", False, None, None),
+        (b"null", False, None, None),
+        (None, False, None, None),
+    ],
+)
+def test_only_whole_objects_and_fitting_kinds_decode(spark, value, is_object, city, humidity):
+    from monsoon.functions.codec import decode_observation, is_json_object
+
+    rows = spark.createDataFrame([(value,)], "value binary")
+    got = rows.select(is_json_object("value").alias("o"), decode_observation("value").alias("v")).select("o", "v.*").first()
+    assert (got.o, got.city, got.humidity) == (is_object, city, humidity)
+
+
+def test_object_store_addresses_are_understood():
+    from monsoon.storage import object_store_uri
+
+    assert object_store_uri("s3a://bucket/landing") == "s3://bucket/landing"
+    assert object_store_uri("file:///landing") == "file:///landing"
