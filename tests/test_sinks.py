@@ -185,3 +185,20 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, sf001):
     assert latest.count("Aggregate") >= 2 and "partial_max_by" in latest
     copies = _plan(sensors.unique_sensor_readings(spark, sf001))
     assert "partial_min" in copies
+
+
+def test_new_checkpoint_on_an_old_store_adds_its_batches(spark, tmp_path):
+    """Batch numbers start again with a new checkpoint; their rows still count."""
+    from monsoon.streaming.sinks import UpdateLog, run_until_done
+    from monsoon.streaming.sources import file_table_stream
+
+    log = UpdateLog(f"{tmp_path}/store", ("k",))
+    schema = spark.createDataFrame([], "k string, v long").schema
+    for run, rows in enumerate([[("a", 1), ("b", 1)], [("b", 2), ("c", 2)]]):
+        folder = f"{tmp_path}/in-{run}"
+        spark.createDataFrame(rows, schema).write.parquet(folder)
+        for _ in range(2):
+            stream = file_table_stream(spark, folder, schema)
+            run_until_done(log.start(stream, f"{tmp_path}/checkpoint-{run}", None, "append"))
+    got = {tuple(r) for r in log.read(spark, ["k", "v"]).collect()}
+    assert got == {("a", 1), ("b", 2), ("c", 2)}
