@@ -10,6 +10,22 @@ from monsoon.session import run_dir
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+# Rows handed to a Python worker at a time where rows hold whole texts.
+TEXTS_AT_ONCE = 256
+
+
+def few_at_once(docs: DataFrame) -> DataFrame:
+    """``docs`` as it is, in a session that hands Python workers few rows at a time.
+
+    Texts may be very long, and a worker holds a whole batch of them. A smaller
+    setting of the session stays.
+    """
+    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= TEXTS_AT_ONCE:
+        conf.set(key, str(TEXTS_AT_ONCE))
+    return docs
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm.common import DOCUMENT_COLUMNS, settled, table
+from monsoon.llm.common import DOCUMENT_COLUMNS, few_at_once, settled, table
 
 BUCKETS = 1 << 14
 SMOOTHING = 0.7
@@ -52,7 +52,7 @@ def fit_domains(labelled: DataFrame, max_rows: int = 10_000) -> DomainModel:
     """Learn from rows of ``text`` and ``domain``; about ``max_rows`` of them, by a hash, are used."""
     from xxhash import xxh32_intdigest
 
-    rows = labelled.where("text is not null and domain is not null").select("text", "domain")
+    rows = few_at_once(labelled).where("text is not null and domain is not null").select("text", "domain")
     share = int(1_000_000 * min(1.0, max_rows / max(rows.count(), 1))) + 1
     rows = rows.where(F.pmod(F.xxhash64("text", F.lit("domains")), F.lit(1_000_000)) < share)
 
@@ -90,7 +90,7 @@ def with_domains(docs: DataFrame, model: DomainModel) -> DataFrame:
                 {"n_tokens": [n for _, n in found], "posterior": [p / max(n, 1) for p, n in found]}
             )
 
-    return docs.withColumn("_m", measure("text")).select(*docs.columns, "_m.n_tokens", "_m.posterior")
+    return few_at_once(docs).withColumn("_m", measure("text")).select(*docs.columns, "_m.n_tokens", "_m.posterior")
 
 
 def _rates(posterior: np.ndarray, steps: np.ndarray, floor: float) -> np.ndarray:

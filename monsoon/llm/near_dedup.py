@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm.common import DOCUMENT_COLUMNS, row_key, settled, table
+from monsoon.llm.common import DOCUMENT_COLUMNS, few_at_once, row_key, settled, table
 
 SHINGLE_WORDS = 3
 BLOCK = 1 << 16
@@ -53,7 +53,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
         for texts in batches:
             yield pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.withColumn("simhash", simhash("text"))
+    return few_at_once(docs).withColumn("simhash", simhash("text"))
 
 
 def _ball(value):

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm.common import settled, table
+from monsoon.llm.common import few_at_once, settled, table
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
@@ -67,7 +67,7 @@ def counted(docs: DataFrame) -> DataFrame:
 
     words = F.greatest("n_words", F.lit(1))
     return (
-        docs.select("doc_id", "lang", "source", counts("text").alias("c"))
+        few_at_once(docs).select("doc_id", "lang", "source", counts("text").alias("c"))
         .select("doc_id", "lang", "source", "c.*")
         .withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
         .withColumn("word_length", F.col("word_chars") / words)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from monsoon.llm.common import table
+from monsoon.llm.common import few_at_once, table
 
 CAPACITY = 4096
 END_ID = 2
@@ -45,7 +45,7 @@ class WordEncoder:
     def __call__(self, text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
         new = [w for w in set(words) if w not in self.known]
-        if len(self.known) + len(new) > 500_000:
+        if len(self.known) + len(new) > 150_000:
             self.known.clear()
             new = list(set(words))
         for at in range(0, len(new), 10_000):
@@ -128,7 +128,7 @@ def packed(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: in
         if out:
             yield table_of(out)
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
+    return few_at_once(docs).select("doc_id", "text").mapInPandas(pack, PIECES)
 
 
 def vocabulary() -> str:

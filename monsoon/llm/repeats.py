@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm.common import settled, table
+from monsoon.llm.common import few_at_once, settled, table
 
 LENGTH = 200
 GRAM = 32
@@ -59,7 +59,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Matches never cross documents; a null text is empty. Equal texts of at
     least ``length`` bytes repeat each other and so lose every byte.
     """
-    texts = docs.where(F.octet_length("text") >= length).groupBy(F.xxhash64("text").alias("key")).agg(
+    texts = few_at_once(docs).where(F.octet_length("text") >= length).groupBy(F.xxhash64("text").alias("key")).agg(
         F.count("*").alias("copies"), F.min("text").alias("text")
     )
     texts = settled(texts, "repeat-texts")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.llm.common import DOCUMENT_COLUMNS, table
+from monsoon.llm.common import DOCUMENT_COLUMNS, few_at_once, table
 
 WORD = re.compile(r"[^\W\d_]+")
 QUOTES = "\"“”„«»"
@@ -95,7 +95,7 @@ class Model:
             found = (exact, False)
             if not exact and word not in self.known:
                 found = (0.8 * self.trie.near(word), True)
-            if len(self.memo) > 400_000:
+            if len(self.memo) > 100_000:
                 self.memo.clear()
             self.memo[word] = found
         return found
@@ -162,7 +162,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_000) ->
     applied to. Half of the rows choose the terms and the other half set the
     coefficients. Without both labels in the rows every text scores 0.
     """
-    rows = labelled.where("toxic in (0, 1) and text is not null").select("text", "toxic")
+    rows = few_at_once(labelled).where("toxic in (0, 1) and text is not null").select("text", "toxic")
     n = rows.count()
     part = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
     rows = rows.where(part < int(1_000_000 * min(1.0, max_rows / max(n, 1))) + 1)
@@ -214,7 +214,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
         for texts in batches:
             yield pd.Series([own.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn("toxicity", score("text"))
+    return few_at_once(docs).withColumn("toxicity", score("text"))
 
 
 def held_out():
