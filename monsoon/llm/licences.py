@@ -29,17 +29,22 @@ KNOWN = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
 ]
 
-# Spellings that count as the same word.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement"}
+# A line that only names a copyright holder.
+NOTICE = r"^\s*(copyright\b.*\d{4}|\(c\)|©)"
 
 
-def digest(text):
-    """The digest of a text's canonical form."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\s*(copyright\b.*\d{4}|\(c\)|©).*$", " ")
-    out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
-    for old, new in SPELLINGS.items():
-        out = F.regexp_replace(out, rf"\b{old}\b", new)
-    return F.sha2(out, 256)
+def _canonical_lines(text):
+    """The letters and digits of each line, in lower case; copyright lines are empty.
+
+    Without spaces and punctuation, "sub-license" and "sublicense" are the same
+    word; "licence" is spelt "license", in longer words too.
+    """
+
+    def canonical(line):
+        plain = F.regexp_replace(line, r"[^\p{L}\p{N}]+", "")
+        return F.when(line.rlike(NOTICE), "").otherwise(F.replace(plain, F.lit("licence"), F.lit("license")))
+
+    return F.transform(F.split(F.lower(text), "\n"), canonical)
 
 
 def licensed(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -48,13 +53,20 @@ def licensed(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` has ``licence`` and ``text``. Null and empty texts match nothing.
     Rows that are equal in ``docs`` give equal rows here, once.
     """
-    parts = F.concat(
-        F.array(F.struct(F.lit(True).alias("whole_text"), F.col("text").alias("part"))),
-        F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole_text"), x.alias("part"))),
-    )
-    digests = known.select("licence", digest(F.col("text")).alias("digest")).distinct()
-    found = docs.select("doc_id", F.explode(parts).alias("p")).where("trim(p.part) != ''")
-    found = found.select("doc_id", "p.whole_text", digest(F.col("p.part")).alias("digest")).join(digests, "digest")
+
+    def part(whole: bool, text):
+        return F.struct(F.lit(whole).alias("whole_text"), text.alias("part"))
+
+    def digest(text):
+        # Never null, so that the join needs no check that would compute it twice.
+        return F.coalesce(F.sha2(text, 256), F.lit(""))
+
+    whole = F.array_join("lines", "")
+    digests = known.select("licence", _canonical_lines("text").alias("lines")).select("licence", digest(whole).alias("digest"))
+    parts = F.concat(F.array(part(True, whole)), F.transform("lines", lambda x: part(False, x)))
+    found = docs.select("doc_id", _canonical_lines("text").alias("lines")).select("doc_id", F.explode(parts).alias("p"))
+    found = found.where("p.part != ''").select("doc_id", "p.whole_text", digest(F.col("p.part")).alias("digest"))
+    found = found.join(digests.distinct(), "digest")
     return found.groupBy("doc_id", "licence").agg(F.max("whole_text").alias("whole_text"))
 
 

@@ -20,6 +20,8 @@ from monsoon.llm.common import few_at_once, settled, table
 
 LENGTH = 200
 GRAM = 32
+# Rows that a worker gathers before it hands them on.
+BLOCK_ROWS = 500_000
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -53,6 +55,12 @@ def least_grams(grams: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(low[: len(low) - (width - step)], low[width - step :])
 
 
+def _rows(found: list[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """The columns found for several texts as one table."""
+    if found:
+        yield pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*found)))))
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` plus ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
@@ -66,11 +74,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            found = []
             for key, text in zip(b["key"], b["text"]):
                 grams = rolling(text.encode("utf-8", "surrogatepass"), GRAM)
                 mark, order = np.unique(least_grams(grams, length)), np.sort(grams)
                 n = np.searchsorted(order, mark, "right") - np.searchsorted(order, mark)
-                yield pd.DataFrame({"key": key, "mark": mark.view(np.int64), "n": n})
+                found.append((np.full(len(mark), key), mark.view(np.int64), n))
+            yield from _rows(found, ["key", "mark", "n"])
 
     places = settled(texts.select("key", "text").mapInPandas(marks, "key long, mark long, n long"), "repeat-marks")
     shared = places.groupBy("mark").agg(F.sum("n").alias("total")).where("total > 1").select("mark")
@@ -78,11 +88,16 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            found = []
             for key, text, own in zip(b["key"], b["text"], b["marks"]):
                 data = text.encode("utf-8", "surrogatepass")
                 mark = least_grams(rolling(data, GRAM), length).view(np.int64)
                 at = np.flatnonzero(np.isin(mark, own))
-                yield pd.DataFrame({"key": key, "at": at, "mark": mark[at], "h": rolling(data, length).view(np.int64)[at]})
+                found.append((np.full(len(at), key), at, mark[at], rolling(data, length).view(np.int64)[at]))
+                if sum(len(f[0]) for f in found) > BLOCK_ROWS:
+                    yield from _rows(found, ["key", "at", "mark", "h"])
+                    found = []
+            yield from _rows(found, ["key", "at", "mark", "h"])
 
     windows = settled(
         texts.select("key", "text").join(suspect, "key")
