@@ -106,7 +106,8 @@ def grouped(prints: DataFrame) -> DataFrame:
     """Rows of ``doc_id`` and ``simhash`` with ``component_id``, the smallest ``doc_id`` of the group.
 
     Null and empty texts share fingerprint 0 and are linked like any other. A
-    null ``doc_id`` names a group only if the group holds no other id.
+    null ``doc_id`` names a group only if the group holds no other id. Groups
+    may share such a name; ``root``, the smallest fingerprint, is their own.
     """
     distinct = settled(prints.groupBy("simhash").agg(F.min("doc_id").alias("least")), "simhash")
     roots = components(settled(links(distinct.select("simhash")), "simhash-links"))
@@ -114,7 +115,7 @@ def grouped(prints: DataFrame) -> DataFrame:
         "simhash", "least", F.coalesce("root", "simhash").alias("root")
     )
     names = member.groupBy("root").agg(F.min("least").alias("component_id"))
-    return prints.join(member.join(names, "root").select("simhash", "component_id"), "simhash")
+    return prints.join(member.join(names, "root").select("simhash", "root", "component_id"), "simhash")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +132,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     docs = docs.select(*DOCUMENT_COLUMNS)
     prints = with_fingerprints(docs).select("doc_id", row_key().alias("key"), "simhash")
     groups = grouped(settled(prints, "fingerprints"))
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("root").agg(
         F.min(F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "key")).alias("first")
     )
     kept = first.select(F.col("first.key").alias("key")).distinct()

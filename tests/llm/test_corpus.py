@@ -60,6 +60,14 @@ def test_near_copies_are_grouped_like_brute_force(spark):
     assert got == dict(enumerate(group))
 
 
+def test_different_texts_with_null_or_equal_ids_all_stay(documents, spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=80)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (9, texts[4])]
+    got = near_dedup.one_of_each(spark, documents(rows), "").collect()
+    assert sorted(r.text for r in got) == sorted(texts[:5])
+
+
 def test_later_copies_of_three_lines_go(documents):
     docs = documents([(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "a\nb"), (4, None), (5, "")])
     got = {r.doc_id: (r.text, r.n_lines_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
