@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from monsoon.llm.common import DOCUMENT_COLUMNS, few_at_once, table
 
-WORD = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")
+# Digits and symbols between letters may stand for letters.
+WORD = re.compile(r"[^\W\d_]+(?:[\d*@$#!+]+[^\W\d_]+)*")
 QUOTES = "\"“”„«»"
 REPORTING = frozenset("said called says wrote quote quoted dit sagte schrieb dijo".split())
 ADDRESS = frozenset("you your du dich dein tu toi ton te eres".split())
@@ -32,6 +34,10 @@ FUZZY_LENGTH = 5
 THRESHOLD = 0.7
 
 
+def _shortened(word: str) -> list[str]:
+    return [word, *[word[:i] + word[i + 1 :] for i in range(len(word))]]
+
+
 class Trie:
     """Terms as a trie that a Levenshtein automaton of distance one can walk."""
 
@@ -42,17 +48,16 @@ class Trie:
             for ch in term:
                 node = node.setdefault(ch, {})
             node[""] = weight
-        self.heads = {t[: len(t) // 2] for t in terms}
-        self.tails = {t[len(t) // 2 :] for t in terms}
-        self.cuts = sorted({len(t) for t in self.heads | self.tails})
+        self.longest = max(map(len, terms), default=0)
+        self.shortened = {s for t in terms for s in _shortened(t)}
 
     def near(self, word: str) -> float:
         """The largest weight of a term at most one edit away; 0 if there is none.
 
-        One edit leaves the first or the second half of a term in place, so
-        other words are turned away before the walk.
+        Words one edit apart are equal once each has lost at most one letter,
+        so other words are turned away before the walk.
         """
-        if not any(word[:n] in self.heads or word[-n:] in self.tails for n in self.cuts):
+        if len(word) > self.longest + 1 or self.shortened.isdisjoint(_shortened(word)):
             return 0.0
         best, stack = 0.0, [(self.root, tuple(range(len(word) + 1)))]
         while stack:
@@ -92,6 +97,8 @@ class Model:
             if self.trie is None:
                 self.trie = Trie(self.fuzzy)
             exact = self.words.get(word, 0.0)
+            if not exact and not word.isalpha():
+                exact = max(self.words.get(part, 0.0) for part in LETTERS.findall(word))
             found = (exact, False)
             if not exact and word not in self.known:
                 found = (0.8 * self.trie.near(word), True)
@@ -182,9 +189,16 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_000) ->
         .collect()
     )
     words = {r.term: r.odds for r in counts}
-    often = max(3, 0.1 * sizes[1])
-    fuzzy = {r.term: r.odds for r in counts if r.pos >= often and len(r.term) >= FUZZY_LENGTH}
-    model = Model(words, fuzzy)
+    fuzzy = {term: odds for term, odds in words.items() if len(term) >= FUZZY_LENGTH}
+    near = Model(words, fuzzy)
+
+    def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"word": sorted({w for t in b["text"] for w in near.features(t)[1]})}, dtype=object)
+
+    used = rows.where("half = 0 and toxic = 0").select("text").mapInPandas(similar, "word string").distinct().collect()
+    known = frozenset(r.word for r in used)
+    model = Model(words, fuzzy, known)
 
     def inputs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -200,7 +214,7 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_000) ->
         return Model({}, {}, coefficients=(-30.0, 0, 0, 0, 0, 0))
     clean = seen["toxic"] == 0
     coefficients = _logistic(np.array(seen["x"].tolist()), seen["toxic"].to_numpy(float))
-    known = frozenset(w for ws in seen["near"][clean] for w in ws)
+    known |= {w for ws in seen["near"][clean] for w in ws}
     return Model(words, fuzzy, known, tuple(map(float, coefficients)))
 
 

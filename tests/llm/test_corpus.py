@@ -137,6 +137,19 @@ def test_misspelled_and_quoted_terms():
     assert model.score("a grumbol here") > model.score('a "grumbol" here') > model.score(None)
 
 
+def test_rare_terms_match_misspelled_and_masked(spark):
+    # Texts and terms made up for the test; each term marks few of the toxic texts.
+    rng = random.Random(9)
+    terms = [c + "rumb" + v + "lax" for c in "bdfgklmnprstvwz" for v in "aiou"]
+    filler = ["house", "river", "green", "walks", "table", "music", "drumbolax"]
+    text = lambda *own: " ".join([*rng.choices(filler, k=20), *own])
+    rows = [(text(terms[i % 60]), 1) for i in range(1200)] + [(text(), 0) for _ in range(1200)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    for plain, near in (("grumbolax", "grumbolx"), ("krumbilax", "krumb1lax"), ("prumbulax", "pr*mbulax")):
+        assert model.words[plain] and model.score(f"green house {near}") > 0.5 > model.score("green house drumbolax")
+    assert model.weight("x2grumbolax") == (model.words["grumbolax"], False)
+
+
 def test_surrogates_are_distinct_and_consistent(documents):
     # Personal data made up for the test.
     docs = documents([(1, "mail ann@example.com or 10.0.0.1"), (2, "ann@example.com, Mrs. Petrova"), (3, None), (4, "")])
