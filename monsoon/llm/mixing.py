@@ -3,13 +3,15 @@
 A naive-Bayes classifier over hashed words, fitted on labelled rows, gives each
 text a posterior over domains, so a text in two languages counts towards both.
 Projected gradient steps then fit one nonnegative rate per document by least squares.
+Each domain's error is scaled by the inverse of how strongly the rates move the domains,
+so small domains come as close to their targets as large ones.
 A step needs only the current totals per domain, and a document's rate follows from
 the errors of the steps so far; no rate is stored and no document leaves its task.
 """
 
 from __future__ import annotations
 
-import re
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +24,10 @@ from monsoon.llm.common import DOCUMENT_COLUMNS, few_at_once, settled, table
 
 BUCKETS = 1 << 14
 SMOOTHING = 0.7
+# Steps without real progress after which targets count as out of reach.
+PATIENCE = 5
+# How often targets may grow by a tenth to make room for documents held at the floor.
+MOST_GROWTH = 8
 
 
 @dataclass
@@ -101,43 +107,74 @@ def _rates(posterior: np.ndarray, steps: np.ndarray, floor: float) -> np.ndarray
 
 
 def fit_rates(
-    measured: DataFrame, shares: np.ndarray | None = None, floor: float = 0.0, tolerance: float = 0.005, max_steps: int = 60
+    measured: DataFrame, shares: np.ndarray | None = None, floor: float = 0.0, tolerance: float = 0.005
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradient steps whose rates bring the domain totals to ``shares``, and the targets.
 
     Without ``shares`` the natural ones are evened out by the power ``SMOOTHING``.
-    The targets are scaled so that the most plentiful domain keeps its size.
+    The targets are scaled so that the most plentiful domain keeps its size, or more
+    where documents that may not go below ``floor`` need it. Steps go on until every
+    domain is within ``tolerance`` of its target. Given ``shares`` that no rates
+    meet raise a ValueError; for the natural ones a warning tells what is reached.
     """
+    asked = shares is not None
     k = range(len(measured.select("posterior").first()[0]) if not measured.isEmpty() else 0)
     if not k:
         return np.zeros((0, 0)), np.zeros(0)
-    part = [F.get("posterior", F.lit(i)) for i in k]
-    sums = measured.agg(
-        *[F.sum(p * F.col("n_tokens")) for p in part],
-        *[F.sum(p * q * F.col("n_tokens")) for p in part for q in part],
-    ).first()
-    start = np.array(sums[: len(k)], dtype=float)
-    if not start.sum():
-        return np.zeros((0, len(k))), start
-    if shares is None:
-        shares = start**SMOOTHING / (start**SMOOTHING).sum()
-    targets = shares * np.max(start[shares > 0] / shares[shares > 0])
-    pull = 1 / np.linalg.eigvalsh(np.array(sums[len(k) :], dtype=float).reshape(len(k), -1)).max()
-    steps, totals = np.zeros((0, len(k))), start
-    while np.abs(totals - targets).sum() > tolerance * targets.sum() and len(steps) < max_steps:
-        steps = np.vstack([steps, pull * (totals - targets)])
 
-        def weigh(batches: Iterator[pd.DataFrame], steps=steps) -> Iterator[pd.DataFrame]:
-            total = np.zeros(len(k))
+    def tried(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The domain totals under ``steps``, and how strongly rates above the floor move them."""
+
+        def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total, moved = np.zeros(len(k)), np.zeros((len(k), len(k)))
             for b in batches:
                 if len(b):
-                    p = np.stack(b["posterior"].to_numpy())
-                    total += (_rates(p, steps, floor) * b["n_tokens"].to_numpy()) @ p
-            yield pd.DataFrame({"i": list(k), "total": total})
+                    p, n = np.stack(b["posterior"].to_numpy()), b["n_tokens"].to_numpy()
+                    rate = _rates(p, steps, floor)
+                    total += (rate * n) @ p
+                    free = (rate > floor) | (len(steps) == 0)
+                    moved += (p[free] * n[free, None]).T @ p[free]
+            found = np.concatenate([total, moved.ravel()])
+            yield pd.DataFrame({"i": range(len(found)), "total": found})
 
         found = measured.select("n_tokens", "posterior").mapInPandas(weigh, "i int, total double")
-        totals = np.array([r.t for r in found.groupBy("i").agg(F.sum("total").alias("t")).orderBy("i").collect()])
-    return steps, targets
+        sums = np.array([r.t for r in found.groupBy("i").agg(F.sum("total").alias("t")).orderBy("i").collect()])
+        return sums[: len(k)], sums[len(k) :].reshape(len(k), -1)
+
+    steps = np.zeros((0, len(k)))
+    start, moved = tried(steps)
+    if not start.sum():
+        return steps, start
+    if shares is None:
+        shares = start**SMOOTHING / (start**SMOOTHING).sum()
+    targets = shares * np.max(start[shares > 0] / shares[shares > 0])
+    safe = np.linalg.pinv(moved, hermitian=True)
+    totals, trial, grown = start, steps, 0
+    best = mark = np.inf
+    while True:
+        if (np.abs(totals - targets) <= tolerance * np.where(targets > 0, targets, targets.sum())).all():
+            return trial, targets
+        error = float((totals - targets) @ safe @ (totals - targets))
+        if error < best:
+            # Documents held at the floor no longer help; the others take the whole step.
+            best, steps, reached, pull = error, trial, totals, np.linalg.pinv(moved, rcond=1e-6, hermitian=True)
+            slow = 0 if error < 0.8 * mark else slow + 1
+            mark = mark if slow else error
+        else:
+            # Too long a step; this one never raises the error.
+            pull, slow = safe, slow + 1
+        if slow >= PATIENCE and floor and grown < MOST_GROWTH:
+            targets, grown, slow, pull = targets * 1.1, grown + 1, 0, safe
+            gap = reached - targets
+            best = mark = float(gap @ safe @ gap)
+        elif slow >= PATIENCE:
+            missed = f"no rates meet the domain targets {targets.round().tolist()}; reached {reached.round().tolist()}"
+            if asked:
+                raise ValueError(missed)
+            warnings.warn(missed, stacklevel=2)
+            return steps, targets
+        trial = np.vstack([steps, pull @ (reached - targets)])
+        totals, moved = tried(trial)
 
 
 def with_rates(measured: DataFrame, steps: np.ndarray, floor: float = 0.0) -> DataFrame:

@@ -127,6 +127,25 @@ def test_rates_meet_targets(spark):
     assert np.abs(totals - targets).sum() <= 0.01 * targets.sum()
 
 
+@pytest.mark.parametrize("floor", [0.0, 1.0])
+def test_small_domains_meet_their_targets_too(spark, floor):
+    sizes = [900, 70, 20, 10]
+    mostly = [[0.97 if i == d else 0.01 for i in range(4)] for d in range(4)]
+    rows = [(10 + i % 7, mostly[d]) for d, n in enumerate(sizes) for i in range(n)]
+    df = spark.createDataFrame(rows, "n_tokens long, posterior array<double>")
+    steps, targets = mixing.fit_rates(df, floor=floor)
+    got = mixing.with_rates(df, steps, floor).collect()
+    totals = sum(np.array(r.posterior) * r.n_tokens * r.rate for r in got)
+    assert min(r.rate for r in got) >= floor
+    assert totals == pytest.approx(targets, rel=0.01)
+
+
+def test_targets_out_of_reach_are_reported(spark):
+    df = spark.createDataFrame([(10, [0.5, 0.5])] * 4, "n_tokens long, posterior array<double>")
+    with pytest.raises(ValueError, match="reached"):
+        mixing.fit_rates(df, np.array([0.9, 0.1]))
+
+
 def test_misspelled_and_quoted_terms():
     # Terms made up for the test.
     model = toxicity.Model({"grumbol": 3.0}, {"grumbol": 3.0}, coefficients=(-2, 1, 0, 0, 0, 0))
