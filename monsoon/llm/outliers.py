@@ -24,12 +24,12 @@ SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FEATURES = ["word_length", "symbols", "dup_lines", "repeats"]
-# Spread below which a feature's differences mean nothing.
-LEAST_SPREAD = [0.5, 0.15, 0.15, 0.15]
+# Spread that chance alone gives texts of about 100 words; smaller differences mean nothing.
+LEAST_SPREAD = [0.25, 0.05, 0.15, 0.1]
 CONCENTRATED = 0.75
 STEPS = 5
-# Squared distance that one normal document in a million exceeds, in four dimensions.
-CUTOFF = 33.4
+# Squared distance that one normal document in a thousand exceeds, in four dimensions.
+CUTOFF = 18.47
 # Median squared distance of normal data in four dimensions.
 MEDIAN = 3.357
 

@@ -198,3 +198,16 @@ def test_outliers_are_rejected_and_short_texts_fail(documents):
     assert all(got[i].kept for i in range(60)) and not got[60].kept
     assert got[61].base_failed and got[62].n_words == 0 and not got[62].kept
     assert outliers.text_counts("a b c a b c\nx\nx") == (8, 8, 0, 1, 6)
+
+
+def test_moderately_bad_texts_leave_a_clean_group(documents):
+    # Texts invented for the test; the last three are deliberately poor.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randrange(3, 9)))
+    words = lambda n: [word() for _ in range(n)]
+    rows = [(i, " ".join(words(120))) for i in range(60)]
+    rows += [(60, " ".join(w + "#" * (i % 5 < 3) for i, w in enumerate(words(120))))]
+    rows += [(61, " ".join(words(66) + words(9) * 6)), (62, " ".join(words(100)) + "\nsame line" * 12)]
+    got = {r.doc_id: r for r in outliers.judged(outliers.counted(documents(rows))).collect()}
+    assert not any(got[i].base_failed for i in got)
+    assert [i for i in got if not got[i].kept] == [60, 61, 62]
