@@ -182,6 +182,25 @@ def test_surrogates_are_distinct_and_consistent(documents):
         surrogates.replacements(many, "key", max_rounds=2)
 
 
+def test_full_names_later_mentions_and_national_numbers_go(documents):
+    # Personal data made up for the test.
+    rows = [
+        (1, "Mr. John Smith met Dr. Anne-Marie van der Berg. Smith's friend Anne-Marie left; John stayed in Smithfield."),
+        (2, "Mrs. Petrova spoke. Later Petrova went home."),
+        (3, "call (555) 123-4567, 555-123-4568 or 020 7946 0958"),
+        (4, "cards 3782 822463 10005, 378282246310006, 30569309025904 and 4222222222222"),
+        (5, "On 01-02-2003 Smith sold 120 of 4500 units; Dr. Li agreed"),
+    ]
+    got = {r.doc_id: r.text for r in surrogates.pseudonymised(documents(rows), "key").collect()}
+    new = got[1].replace(".", "").replace(";", "").replace("'s", "").split()
+    assert new[2] == new[9] and new[1] == new[13] and new[5] == new[11] and new[16] == "Smithfield"
+    assert not {"John", "Smith", "Anne-Marie", "Berg"} & set(new)
+    assert "Petrova" not in got[2] and got[2].split()[1] == got[2].split()[4]
+    for real in ("123-4567", "123-4568", "7946", "822463", "378282246310006", "30569309025904", "4222222222222"):
+        assert real not in got[3] + got[4]
+    assert got[5].startswith("On 01-02-2003 Smith sold 120 of 4500 units; Dr. ") and " Li " not in got[5]
+
+
 def test_licence_spelling_case_and_copyright_do_not_matter(documents, spark):
     known = spark.createDataFrame(licences.KNOWN, "licence string, text string")
     text = "Copyright (c) 2020 Someone\n" + licences.MIT.upper().replace("SUBLICENSE", "sub-licence")
