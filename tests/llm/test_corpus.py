@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -208,6 +209,20 @@ def test_licence_spelling_case_and_copyright_do_not_matter(documents, spark):
     assert {tuple(r) for r in got.collect()} == {(1, "MIT", True), (2, "MIT", False)}
 
 
+def test_full_licences_and_usual_notices_are_found(documents, spark):
+    known = spark.createDataFrame(licences.KNOWN, "licence string, text string")
+    folder = Path(licences.__file__).parent / "licence_texts"
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "MPL-2.0"]
+    texts = [(folder / f"{n}.txt").read_text(encoding="utf-8") for n in names]
+    # Other line breaks, holders and spellings than in the known texts.
+    texts = [" ".join(t.split()) if n != "Apache-2.0" else t.replace("[yyyy]", "2020") for n, t in zip(names, texts)]
+    texts[2] = "Copyright (c) 2021, Example\nAll rights reserved.\n" + texts[2].replace("of the copyright holder nor", "of Example nor")
+    texts[6] = texts[6].replace("authorized", "authorised").replace("https:", "http:")
+    notices = ["x\nThis project is licensed under the BSD 3-Clause Licence.", "SPDX-License-Identifier: ISC", "a licence to print money"]
+    got = licences.licensed(documents(enumerate(texts + notices)), known).collect()
+    assert {r.doc_id: r.licence for r in got} == dict(enumerate([*names, "BSD-3-Clause", "ISC"]))
+
+
 def test_outliers_are_rejected_and_short_texts_fail(documents):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefg", k=rng.randrange(2, 9)))
