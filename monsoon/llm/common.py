@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +45,13 @@ def settled(df: DataFrame, job: str) -> DataFrame:
 def row_key():
     """A document's identity by content: rows equal in id and text share it."""
     return F.xxhash64(F.col("doc_id"), F.col("text"))
+
+
+def names(schema: str) -> list[str]:
+    """Column names of a schema written as ``name type, name type``."""
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def rows_of(rows: list[tuple], schema: str) -> pd.DataFrame:
+    """Rows for Spark as they are: whole numbers keep all digits beside nulls."""
+    return pd.DataFrame(rows, columns=names(schema), dtype=object)

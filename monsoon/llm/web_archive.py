@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monsoon.llm.common import few_at_once, settled, table
+from monsoon.llm.common import few_at_once, rows_of, settled, table
 from monsoon.session import run_dir
 
 SHARED_FROM = 1000  # bytes from which an equal payload is stored only once
@@ -224,9 +224,7 @@ def archived(
                 if bundle.written >= bundle_bytes:
                     bundle.close()
                     bundle = None
-            yield pd.DataFrame(places, columns=["page_id", "bundle", "frame", "start", "length"]).astype(
-                {"page_id": "Int64"}
-            )
+            yield rows_of(places, INDEX)
         if bundle is not None:
             bundle.close()
 
@@ -246,7 +244,6 @@ def records(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [c.split()[0] for c in RECORD.split(", ")]
         bundle, number, data = None, None, b""
         for batch in batches:
             found = []
@@ -257,7 +254,7 @@ def records(index: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
                     number, data = frame, bundle.frame(frame)
                 fields = parsed(data[start : start + length])
                 found.append(fields if payloads else (*fields[:-1], None))
-            yield pd.DataFrame(found, columns=names).astype({"page_id": "object", "refers_to": "object"})
+            yield rows_of(found, RECORD)
 
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     places = index.select("bundle", "frame", "start", "length").repartition(tasks, "bundle", "frame")
