@@ -13,6 +13,7 @@ fragments are joined in a tree.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
@@ -24,15 +25,14 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from monsoon.llm.common import few_at_once, names, rows_of, settled, table
+from monsoon.llm.common import few_at_once, rows_of, settled, table
 
 RANGE = 1 << 16  # characters of a long text that one task aligns at a time
 FAN_IN = 32
-KNOWN_RUNS = 300_000
 LONGEST_TEXT = 1 << 31  # bytes that a string of a row can have
 
 # No token of either tokenizer reaches over a blank that follows a visible character.
@@ -84,17 +84,8 @@ def whole_text(fragment: Fragment) -> str:
     return ";".join(filter(None, (f"{fragment.a}|{fragment.b}" if fragment.cut else "", fragment.groups)))
 
 
-class Run(NamedTuple):
-    """A stretch of text that both tokenizers treat alone: its groups, links and token counts."""
-
-    groups: str
-    links: bytes
-    n_a: int
-    n_b: int
-
-
 class Span(NamedTuple):
-    """A range of a text, aligned. ``links`` holds a number per pair of linked ids."""
+    """A range of a text, aligned. ``links`` holds a 64-bit number per pair of linked ids."""
 
     fragment: Fragment
     links: bytes
@@ -102,27 +93,33 @@ class Span(NamedTuple):
     n_b: int
 
 
+# How byte-level vocabularies of this kind cut a text before they merge its bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Aligner:
     """Aligns a byte-level vocabulary (A) with a SentencePiece vocabulary (B).
 
-    B must put blanks only at the start of its pieces and add a blank before a text, as
-    it does for its own texts; A gets that blank from here.
+    A's ids must follow the order of its merges. B must put blanks only at the start of
+    its pieces and add one before a text; A gets that blank from here.
     """
 
     def __init__(self, a_path: str, b_path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_file(a_path)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         # Byte-level vocabularies show printable Latin-1 bytes as themselves and the
         # others as the characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [n for n in range(256) if n not in shown]
         byte = {chr(n): n for n in shown} | {chr(256 + i): n for i, n in enumerate(hidden)}
-        self.a_bytes = {
-            i: bytes(byte[c] for c in entry) if set(entry) <= byte.keys() else entry.encode()
-            for entry, i in self.a.get_vocab().items()
+        with open(a_path, encoding="utf-8") as file:
+            vocabulary = json.load(file)
+        special = {token["id"] for token in vocabulary["added_tokens"]}
+        ranks = {
+            bytes(byte[c] for c in entry): i
+            for entry, i in vocabulary["model"]["vocab"].items()
+            if i not in special
         }
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError(f"{b_path} has pieces that reach over a blank between words")
@@ -131,96 +128,55 @@ class Aligner:
             for i, p in enumerate(pieces)
         ]
         self.blank = self.b.piece_to_id("▁")
-        self.known: dict[str, Run | None] = {}
-
-    def tokens(self, runs: list[str]) -> Iterator[tuple[str, list[int], list[int]]]:
-        """Each run with the ids of A and B for a blank and the run."""
-        of_a = self.a.encode_batch_fast([" " + run for run in runs], add_special_tokens=False)
-        of_b = self.b.encode(runs, num_threads=1)
-        for run, a, b in zip(runs, of_a, of_b):
-            yield run, a.ids, b if run else [self.blank]
-
-    def ends(self, run: str, a: list[int], b: list[int]) -> tuple[list[int], list[int]] | None:
-        """Where the tokens end in the bytes of a blank and the run; None if they hold other bytes."""
-        data = (" " + run).encode()
-        found = []
-        for pieces in ([self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]):
-            if b"".join(pieces) != data:
-                return None
-            found.append(np.cumsum([len(p) for p in pieces]).tolist())
-        return found[0], found[1]
-
-    def aligned(
-        self, run: str, a: list[int], b: list[int], low: int = 0, high: float = math.inf
-    ) -> Span | None:
-        """What the tokens that end in the bytes (low, high] say; None if they don't make up the run."""
-        ends = self.ends(run, a, b)
-        if ends is None:
-            return None
-        a_at = {end: i for end, i in zip(ends[0], a) if low < end <= high}
-        b_at = {end: i for end, i in zip(ends[1], b) if low < end <= high}
-        groups, links, own_a, own_b = [], [], [], []
-        for end in sorted(a_at.keys() | b_at.keys()):
-            if end in a_at:
-                own_a.append(str(a_at[end]))
-            if end in b_at:
-                own_b.append(str(b_at[end]))
-                if end in a_at:
-                    groups.append(f"{','.join(own_a)}|{','.join(own_b)}")
-                    links.append(a_at[end] << 32 | b_at[end])
-                    own_a, own_b = [], []
-        rest = Fragment(",".join(own_a), ",".join(own_b))
-        fragment = joined(of_groups(";".join(groups)), rest)
-        return Span(fragment, np.array(links, "<i8").tobytes(), len(a_at), len(b_at))
-
-    def runs(self, found: list[str]) -> Run | None:
-        """Neighbouring runs in one. Each distinct run is aligned once for all its uses."""
-        new = [run for run in set(found) if run not in self.known]
-        if len(self.known) + len(new) > KNOWN_RUNS:
-            self.known.clear()
-            new = list(set(found))
-        for at in range(0, len(new), 10_000):
-            for run, a, b in self.tokens(new[at : at + 10_000]):
-                span = self.aligned(run, a, b)
-                self.known[run] = span and Run(whole_text(span.fragment), *span[1:])
-        runs = [self.known[run] for run in found]
-        if None in runs:
+        a_sizes = np.zeros(max(ranks.values()) + 1, int)
+        a_sizes[list(ranks.values())] = [len(entry) for entry in ranks]
+        self.sizes = a_sizes, np.array([len(entry) for entry in self.b_bytes])
+        # Every id as text, before another id, before the other vocabulary, before a group.
+        self.count = max(map(len, self.sizes))
+        self.shown = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.count)], dtype=object)
+
+    def span(self, part: str, low: int = 0, high: float = math.inf) -> Span | None:
+        """What the tokens that end in the bytes (low, high] of ``part`` say.
+
+        ``part`` is a stretch of text with the blank before it. None if the tokens of A
+        or B don't make up its bytes.
+        """
+        data = part.encode()
+        b = self.b.encode(part[1:]) if len(part) > 1 else [self.blank]
+        if b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return None
-        groups, links, n_a, n_b = zip(*runs) if runs else ((), (), (), ())
-        return Run(";".join(groups), b"".join(links), sum(n_a), sum(n_b))
-
-    def text(self, text: str) -> Run | None:
-        """A whole text; None if the tokens of A or B don't make up its bytes."""
-        return self.runs(CUT.split(text))
-
-    def span(self, low: int, high: int, part: str) -> Span | None:
-        """One of the ``ranges`` of a text: only runs at its borders are aligned in part."""
-        runs = CUT.split(part[1:])
-        size = len(part.encode())
-        spans = []
-        if low:
-            spans += [self.aligned(*t, low) for t in self.tokens([runs.pop(0)])]
-        last = [runs.pop()] if high < size else []
-        whole = self.runs(runs)
-        spans.append(whole and Span(of_groups(whole.groups), *whole[1:]))
-        for run in last:
-            before = size - len(run.encode()) - 1
-            spans += [self.aligned(*t, 0, high - before) for t in self.tokens([run])]
-        if None in spans:
+        ids = np.array(self.a.encode_ordinary(part)), np.array(b)
+        ends = [np.cumsum(sizes[own]) for own, sizes in zip(ids, self.sizes)]
+        if ends[0][-1] != len(data):
             return None
-        fragments, links, n_a, n_b = zip(*spans)
-        return Span(reduce(joined, fragments), b"".join(links), sum(n_a), sum(n_b))
-
-
-def ranges(text: str, size: int) -> Iterator[tuple[int, int, str]]:
+        inside = [(low < e) & (e <= high) for e in ends]
+        (a, b), (a_ends, b_ends) = ([x[i] for x, i in zip(both, inside)] for both in (ids, ends))
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_last, b_last = np.searchsorted(a_ends, common), np.searchsorted(b_ends, common)
+        a_cut, b_cut = (last[-1] + 1 if len(common) else 0 for last in (a_last, b_last))
+        # Each group shows its tokens of A, then those of B.
+        a_group, b_group = np.searchsorted(common, a_ends[:a_cut]), np.searchsorted(common, b_ends[:b_cut])
+        a_place = np.arange(a_cut) + np.searchsorted(b_group, a_group)
+        b_place = np.arange(b_cut) + np.searchsorted(a_group, b_group, "right")
+        codes = np.empty(a_cut + b_cut, int)
+        codes[a_place], codes[b_place] = a[:a_cut], b[:b_cut]
+        codes[a_place[a_last]] += self.count
+        codes[b_place[b_last]] += 2 * self.count
+        groups = "".join(self.shown[codes].tolist())[:-1]
+        rest = Fragment(*(",".join(map(str, own.tolist())) for own in (a[a_cut:], b[b_cut:])))
+        links = a[a_last].astype("<i8") << 32 | b[b_last]
+        return Span(joined(of_groups(groups), rest), links.tobytes(), len(a), len(b))
+
+
+def ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
     """Cut a blank and ``text`` into ranges of about ``size`` characters.
 
-    Yields (low, high, part): the range is the bytes (low, high] of ``part``, which adds
-    the rest of the runs at both borders. A run longer than a range stays in one piece,
-    so no run is in more than two parts.
+    Yields (part, low, high): the range is the bytes (low, high] of ``part``, which adds
+    the rest of the words at both borders. A word longer than a range stays in one piece,
+    so no word is in more than two parts.
     """
     text = " " + text
-    start = run = 0
+    start = word = 0
     while start < len(text):
         end = min(start + size, len(text))
         cut = CUT.search(text, end)
@@ -228,30 +184,42 @@ def ranges(text: str, size: int) -> Iterator[tuple[int, int, str]]:
         inside = [m.start() for m in CUT.finditer(text, start + 1, end)]
         if not inside:
             end = last
-        yield len(text[run:start].encode()), len(text[run:end].encode()), text[run:last]
-        start, run = end, last if end == last else inside[-1]
+        yield text[word:last], len(text[word:start].encode()), len(text[word:end].encode())
+        start, word = end, last if end == last else inside[-1]
 
 
 ROW = "doc_id long, n_a long, n_b long, n_links long, groups_sha256 string, pairs array<long>, times array<long>"
-PART = "row long, doc_id string, part int, valid boolean, n_a long, n_b long, pairs binary, times binary"
-CUTS = "row long, doc_id string, part int, low long, high long, piece string"
-FRAGMENT = "a string, b string, cut boolean, groups string, a_rest string, b_rest string"
-NO_LINKS = b"", b""
+CUT_ROW = "row long, doc_id string, number int, part string, low long, high long"
+SAID = (
+    "valid boolean, n_a long, n_b long, pairs binary, times binary, "
+    "a string, b string, cut boolean, groups string, a_rest string, b_rest string"
+)
+SAID_ROW = f"row long, doc_id string, number int, {SAID}"
 
 
 def counted(links: bytes, times: bytes | None = None) -> tuple[bytes, bytes]:
     """Distinct links and how often each occurs, as 64-bit numbers."""
     pairs, at = np.unique(np.frombuffer(links, "<i8"), return_inverse=True)
-    sums = np.zeros(len(pairs), "<i8")
-    np.add.at(sums, at, 1 if times is None else np.frombuffer(times, "<i8"))
+    weights = None if times is None else np.frombuffer(times, "<i8")
+    sums = np.bincount(at, weights, len(pairs)).astype("<i8")
     return pairs.tobytes(), sums.tobytes()
 
 
-def whole(doc_id, groups: str, n_a: int, n_b: int, pairs: bytes, times: bytes) -> tuple:
-    """A row of ``ROW``."""
+def said(span: Span | None) -> tuple:
+    """The columns ``SAID`` of a range; None stands for a range without valid tokens."""
+    if span is None:
+        return False, 0, 0, b"", b"", *Fragment()
+    return True, span.n_a, span.n_b, *counted(span.links), *span.fragment
+
+
+def document(doc_id: str | None, valid: bool, n_a: int, n_b: int, pairs: bytes, times: bytes, *fragment) -> tuple:
+    """A row of ``ROW`` from what the range of a whole text says."""
+    doc_id = None if doc_id is None else int(doc_id)
+    if not valid:
+        return doc_id, 0, 0, 0, "", [], []
     pairs, times = np.frombuffer(pairs, "<i8"), np.frombuffer(times, "<i8")
-    digest = sha256(groups.encode()).hexdigest() if groups else ""
-    return None if doc_id is None else int(doc_id), n_a, n_b, int(times.sum()), digest, pairs, times
+    digest = sha256(whole_text(Fragment(*fragment)).encode()).hexdigest()
+    return doc_id, n_a, n_b, int(times.sum()), digest, pairs, times
 
 
 def aligned_texts(docs: DataFrame, a_path: str, b_path: str, size: int = RANGE) -> DataFrame:
@@ -261,7 +229,7 @@ def aligned_texts(docs: DataFrame, a_path: str, b_path: str, size: int = RANGE)
     ``pairs`` holds each distinct link, A's id in the upper and B's in the lower 32 bits,
     and ``times`` how often it occurs. Texts that are null, empty or not made up by the
     tokens of either vocabulary (such as texts with the sign that B shows blanks as) have
-    no tokens. Rows that repeat are aligned each; other columns are ignored.
+    no tokens and no digest. Rows that repeat are aligned each; other columns are ignored.
 
     Texts over ``size`` characters are cut into ranges that are dealt to all tasks.
     """
@@ -269,60 +237,49 @@ def aligned_texts(docs: DataFrame, a_path: str, b_path: str, size: int = RANGE)
     docs = few_at_once(docs).select(F.col("doc_id").cast("string"), "text")
     is_long = F.coalesce(F.length("text") > size, F.lit(False))
 
-    def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(a_path, b_path)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                run = aligner.text(text) if text else None
-                found = (run.groups, run.n_a, run.n_b, *counted(run.links)) if run else ("", 0, 0, *NO_LINKS)
-                rows.append(whole(doc_id, *found))
-            yield rows_of(rows, ROW)
+            spans = (aligner.span(" " + text) if text else None for text in batch["text"])
+            yield rows_of([document(i, *said(span)) for i, span in zip(batch["doc_id"], spans)], ROW)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row, doc_id, text in batch.itertuples(index=False):
-                for part, (low, high, piece) in enumerate(ranges(text, size)):
-                    yield rows_of([(row, doc_id, part, low, high, piece)], CUTS)
+                for number, part in enumerate(ranges(text, size)):
+                    yield rows_of([(row, doc_id, number, *part)], CUT_ROW)
 
-    def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def align_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(a_path, b_path)
         for batch in batches:
-            rows = []
-            for row, doc_id, part, low, high, piece in batch.itertuples(index=False):
-                span = aligner.span(low, high, piece)
-                found = (True, span.n_a, span.n_b, *counted(span.links)) if span else (False, 0, 0, *NO_LINKS)
-                rows.append((row, doc_id, part, *found, *(span.fragment if span else Fragment())))
-            yield rows_of(rows, f"{PART}, {FRAGMENT}")
+            parts = batch.itertuples(index=False)
+            yield rows_of([(*part[:3], *said(aligner.span(*part[3:]))) for part in parts], SAID_ROW)
 
     def join(parts: pd.DataFrame) -> pd.DataFrame:
-        parts = parts.sort_values("part")
-        fragment = reduce(joined, (Fragment(*f) for f in parts[names(FRAGMENT)].itertuples(index=False)))
-        first = parts.iloc[0]
-        links = counted(b"".join(parts["pairs"]), b"".join(parts["times"]))
-        sums = bool(parts["valid"].all()), parts["n_a"].sum(), parts["n_b"].sum()
-        row = first["row"], first["doc_id"], first["part"] // FAN_IN, *sums, *links, *fragment
-        return rows_of([row], f"{PART}, {FRAGMENT}")
+        parts = parts.sort_values("number")
+        row, doc_id, number = parts.iloc[0][["row", "doc_id", "number"]]
+        fragments = parts[list(Fragment._fields)].itertuples(index=False)
+        whole = (
+            bool(parts["valid"].all()),
+            *(int(parts[c].sum()) for c in ("n_a", "n_b")),
+            *counted(b"".join(parts["pairs"]), b"".join(parts["times"])),
+            *reduce(joined, (Fragment(*f) for f in fragments)),
+        )
+        return rows_of([(row, doc_id, number // FAN_IN, *whole)], SAID_ROW)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for r in batch.itertuples(index=False):
-                groups = whole_text(Fragment(*(getattr(r, c) for c in names(FRAGMENT))))
-                found = (groups, r.n_a, r.n_b, r.pairs, r.times) if r.valid else ("", 0, 0, *NO_LINKS)
-                rows.append(whole(r.doc_id, *found))
-            yield rows_of(rows, ROW)
+            yield rows_of([document(r[1], *r[3:]) for r in batch.itertuples(index=False)], ROW)
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     long_texts = docs.where(is_long).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    parts = long_texts.mapInPandas(cut, CUTS).repartition(tasks, "row", "part")
-    parts = parts.mapInPandas(align, f"{PART}, {FRAGMENT}")
+    parts = long_texts.mapInPandas(cut, CUT_ROW).repartition(tasks, "row", "number")
+    parts = parts.mapInPandas(align_parts, SAID_ROW)
     # As many levels as the longest text that a row can hold needs.
     for _ in range(math.ceil(math.log(LONGEST_TEXT / size, FAN_IN))):
-        parts = parts.groupBy("row", F.floor(F.col("part") / FAN_IN).alias("of")).applyInPandas(
-            join, f"{PART}, {FRAGMENT}"
-        )
-    return docs.where(~is_long).mapInPandas(short, ROW).union(parts.mapInPandas(finish, ROW))
+        neighbours = F.floor(F.col("number") / FAN_IN).alias("neighbours")
+        parts = parts.groupBy("row", neighbours).applyInPandas(join, SAID_ROW)
+    return docs.where(~is_long).mapInPandas(align_texts, ROW).union(parts.mapInPandas(finish, ROW))
 
 
 def scored(aligned: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from functools import reduce
 from hashlib import sha256
 
 import pytest
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, pre_tokenizers
 
 from monsoon.llm import token_alignment as ta
 
@@ -30,19 +32,37 @@ def aligner(files):
     return ta.Aligner(*files)
 
 
+@pytest.fixture(scope="module")
+def vocabularies(files):
+    """Encoder and bytes by id of each vocabulary, from the public loaders."""
+    a = Tokenizer.from_file(files[0])
+    a.encode_special_tokens = True
+    b = SentencePieceProcessor(model_file=files[1])
+    pieces = [b.id_to_piece(i) for i in range(len(b))]
+    b_bytes = [
+        bytes.fromhex(p[3:5]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
+    ]
+    tables = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    shown = {tables.pre_tokenize_str(chr(n))[0][0]: chr(n).encode() for n in range(128)}
+    for n in range(128, 2048):
+        shown |= dict(zip(tables.pre_tokenize_str(chr(n))[0][0], (bytes([x]) for x in chr(n).encode())))
+    for n in range(2048, 0x110000, 1024):
+        if not 0xD800 <= n < 0xE000:
+            shown |= dict(zip(tables.pre_tokenize_str(chr(n))[0][0], (bytes([x]) for x in chr(n).encode())))
+    a_bytes = {i: b"".join(shown.get(c, b"?") for c in entry) for entry, i in a.get_vocab().items()}
+    return (lambda t: a.encode(" " + t, add_special_tokens=False).ids, a_bytes), (b.encode, b_bytes)
+
+
 def some_texts(count):
     rng = random.Random(5)
     return ["".join(rng.choice(" ab,'1\n\t é中🙂s.") for _ in range(rng.randrange(1, 60))) for _ in range(count)]
 
 
-def plain(aligner, text):
+def plain(vocabularies, text):
     """(tokens of A, tokens of B, links, groups as text) from the tokens of the whole text."""
     if not text:
         return 0, 0, [], ""
-    tokens = [
-        (aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.a_bytes),
-        (aligner.b.encode(text), aligner.b_bytes),
-    ]
+    tokens = [(encode(text), entry) for encode, entry in vocabularies]
     if any(b"".join(entry[i] for i in ids) != (" " + text).encode() for ids, entry in tokens):
         return 0, 0, [], ""
     ends = []
@@ -60,9 +80,9 @@ def plain(aligner, text):
     return len(tokens[0][0]), len(tokens[1][0]), links, ";".join(groups)
 
 
-def test_ranges_of_any_size_join_to_the_whole_text(aligner):
+def test_ranges_of_any_size_join_to_the_whole_text(aligner, vocabularies):
     for text in filter(None, TEXTS + some_texts(500)):
-        n_a, n_b, links, groups = plain(aligner, text)
+        n_a, n_b, links, groups = plain(vocabularies, text)
         for size in (1, 3, 7, 20, 1000):
             spans = [aligner.span(*r) for r in ta.ranges(text, size)]
             if None in spans:
@@ -82,13 +102,13 @@ def test_joining_is_associative(aligner):
 
 
 @pytest.mark.parametrize("size", [16, 1 << 16])
-def test_documents_equal_a_plain_walk(spark, files, aligner, tmp_path, size):
+def test_documents_equal_a_plain_walk(spark, files, vocabularies, tmp_path, size):
     texts = [None, *TEXTS, *some_texts(60), "again and again " * 40]
     rows = [(n, text, 1, "p") for n, text in enumerate(texts)] + [(None, "no id " * 9, 1, None), (3, texts[3], 1, "p"), (2**53 + 1, "an id of many digits", 1, "p")]
     aligned = ta.aligned_texts(spark.createDataFrame(rows, DOCS), *files, size=size)
     aligned.write.parquet(str(tmp_path / "aligned"))
     got = ta.scored(spark.read.parquet(str(tmp_path / "aligned"))).collect()
-    found = [(r[0], *plain(aligner, r[1])) for r in rows]
+    found = [(r[0], *plain(vocabularies, r[1])) for r in rows]
     counts = Counter(link for *_, links, _ in found for link in links)
     best = Counter()
     for (_, b), n in counts.items():
