@@ -28,6 +28,7 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from monsoon.llm.common import few_at_once, rows_of, settled, table
 
@@ -93,6 +94,9 @@ class Span(NamedTuple):
     n_b: int
 
 
+# Blanks in such numbers overflow the stack of the faster encoder of A.
+MANY_BLANKS = re.compile(r"\s{50000}")
+
 # How byte-level vocabularies of this kind cut a text before they merge its bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -118,6 +122,7 @@ class Aligner:
             for entry, i in vocabulary["model"]["vocab"].items()
             if i not in special
         }
+        self.a_path = a_path
         self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
@@ -135,6 +140,13 @@ class Aligner:
         self.count = max(map(len, self.sizes))
         self.shown = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.count)], dtype=object)
 
+    def ids_of_a(self, part: str) -> list[int]:
+        if len(part) < 50_000 or not MANY_BLANKS.search(part):
+            return self.a.encode_ordinary(part)
+        slower = Tokenizer.from_file(self.a_path)
+        slower.encode_special_tokens = True
+        return slower.encode(part, add_special_tokens=False).ids
+
     def span(self, part: str, low: int = 0, high: float = math.inf) -> Span | None:
         """What the tokens that end in the bytes (low, high] of ``part`` say.
 
@@ -145,7 +157,7 @@ class Aligner:
         b = self.b.encode(part[1:]) if len(part) > 1 else [self.blank]
         if b"".join(map(self.b_bytes.__getitem__, b)) != data:
             return None
-        ids = np.array(self.a.encode_ordinary(part)), np.array(b)
+        ids = np.array(self.ids_of_a(part)), np.array(b)
         ends = [np.cumsum(sizes[own]) for own, sizes in zip(ids, self.sizes)]
         if ends[0][-1] != len(data):
             return None

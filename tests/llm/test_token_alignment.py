@@ -93,6 +93,11 @@ def test_ranges_of_any_size_join_to_the_whole_text(aligner, vocabularies):
             assert sum(len(s.links) for s in spans) == 8 * len(links)
 
 
+def test_millions_of_blanks(aligner, vocabularies):
+    text = "x" + "\n" * 2_000_000 + " y"
+    assert aligner.span(" " + text).n_a == len(vocabularies[0][0](text))
+
+
 def test_joining_is_associative(aligner):
     parts = [aligner.span(*r).fragment for r in ta.ranges("antidisestablishmentarianism is, well, long " * 3, 4)]
     for i in range(len(parts) - 2):
