@@ -89,6 +89,7 @@ def _archive_one(
     name: str,
     key: str,
     remove_original: Callable[[str], None] | None,
+    loaded_bytes: int | None,
 ) -> str:
     src_fs, src_root = _filesystem(landing_uri)
     dst_fs, dst_root = _filesystem(archive_uri)
@@ -97,9 +98,17 @@ def _archive_one(
     try:
         if not _exists(src_fs, src):
             return "archived" if _exists(dst_fs, dst) else "failed"
-        if not _exists(dst_fs, dst):
+        if loaded_bytes not in (None, src_fs.get_file_info(src).size):
+            return "failed"
+        new = not _exists(dst_fs, dst)
+        if new:
             _copy(src_fs, dst_fs, src, dst)
-        if _digest(src_fs, src) != _digest(dst_fs, dst):
+        copy = _digest(dst_fs, dst)
+        if loaded_bytes not in (None, copy[0]):
+            if new:
+                dst_fs.delete_file(dst)
+            return "failed"
+        if copy != _digest(src_fs, src):
             return "failed"
         if remove_original is None:
             return "copied"
@@ -124,15 +133,18 @@ def archive_files(
     ``copied`` (verified, no ``remove_original`` given) or ``failed``.
     ``remove_original`` receives each verified original's URI and runs on
     executors, so it must be a plain module-level function. Names not ending
-    in '.csv' (case-sensitive) are neither copied nor removed. The result is
+    in '.csv' (case-sensitive) are neither copied nor removed. If ``files`` has
+    ``loaded_bytes``, a file of another size holds lines that were not loaded: it
+    stays where it is and is reported ``failed``. The result is
     lazy and performs the copies when evaluated: callers store it once (the
     load job writes it beside its snapshot) rather than evaluating it twice.
     The files are dealt to ``tasks`` tasks, however short their list is.
     """
+    loaded_bytes = F.max("loaded_bytes") if "loaded_bytes" in files.columns else F.max(F.lit(None))
     todo = (
-        files.select("file_name")
-        .where(F.col("file_name").endswith(CSV_SUFFIX))
-        .distinct()
+        files.where(F.col("file_name").endswith(CSV_SUFFIX))
+        .groupBy("file_name")
+        .agg(loaded_bytes.cast("string").alias("loaded_bytes"))
         .withColumn("archive_key", archive_key("file_name", run_time, prefix))
     )
 
@@ -143,8 +155,8 @@ def archive_files(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             status = [
-                _archive_one(landing_uri, archive_uri, n, k, remove_original)
-                for n, k in zip(pdf["file_name"], pdf["archive_key"], strict=True)
+                _archive_one(landing_uri, archive_uri, n, k, remove_original, b and int(b))
+                for n, k, b in zip(pdf["file_name"], pdf["archive_key"], pdf["loaded_bytes"], strict=True)
             ]
             yield pdf.assign(status=status)[["file_name", "archive_key", "status"]]
 

@@ -7,13 +7,15 @@ folder, so a failed run can be resumed with the same run folder:
    ``(W, N]``, W the stored watermark and N the newest insert time read, then
    deduplicated and written as Parquet with the range on every row. The
    landing folder is listed once (the manifest, files modified at or before
-   the cutoff) and exactly those files' readings are staged too. Rows or files
-   that arrive later belong to the next run.
-2. Append the staged rows to every destination, each at most once: a
-   destination with a marker is skipped on retry.
+   the cutoff), and those files' lines that no earlier load took are staged
+   too. Rows, lines or files that arrive later belong to the next run.
+2. Append the staged rows to every destination: one with a marker is skipped
+   on retry, and a table partitioned by load replaces what a crashed append of
+   the same load left.
 3. Only after all destinations are written, append N to the tracker (when
-   the increment was not empty).
-4. Archive exactly the manifest's files.
+   the increment was not empty), and note in the ledger how far each file is
+   loaded.
+4. Archive exactly the manifest's files that did not grow since.
 
 Every count and sink reads the staged Parquet, never the live source, so they
 all see identical rows; the staged tables also cut the lineage back to the
@@ -25,7 +27,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,13 @@ from monsoon.functions.timeops import instant_literal, to_micros
 from monsoon.operators import watermark
 from monsoon.operators.archive import archive_files
 from monsoon.operators.dedupe import newest_station_days
+from monsoon.operators.ledger import (
+    lines_taken,
+    next_load,
+    note_load,
+    read_ledger,
+    waiting_files,
+)
 from monsoon.operators.reconcile import merge_newest
 from monsoon.operators.sensors import type_sensor_lines
 from monsoon.plans.sensors import SENSOR_READINGS_SQL, sensor_readings
@@ -41,7 +50,7 @@ from monsoon.plans.station import DEDUPE_STATION_DAYS_SQL, station_source
 from monsoon.schemas import SENSOR_FIELDS, STATION, STATION_COLUMNS, TRACKER
 from monsoon.session import run_dir
 from monsoon.sinks.tables import TableSink
-from monsoon.sources.landing import list_landing_files, read_landing_lines
+from monsoon.sources.landing import list_landing_files, parse_lines, read_text_lines
 from monsoon.sources.tables import TRACKER as TRACKER_TABLE
 from monsoon.sources.tables import read_table
 from monsoon.storage import (
@@ -66,6 +75,12 @@ class Snapshot:
     station_rows: int
     sensor_rows: int
     files: int
+    ledger_load: int | None = None
+
+    @property
+    def name(self) -> str:
+        """The load's name in tables that are partitioned by load."""
+        return self.folder.rsplit("-", 1)[-1]
 
     def station(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/station")
@@ -87,9 +102,15 @@ def stage_station_increment(
     source: DataFrame,
     tracker: DataFrame,
     folder: str,
+    until: int | None = None,
 ) -> tuple[int | None, int | None, int]:
-    """Stage the deduplicated increment ``(W, N]`` at ``folder``; returns ``(W, N, rows)``."""
+    """Stage the deduplicated increment ``(W, N]`` at ``folder``; returns ``(W, N, rows)``.
+
+    Rows inserted after ``until`` (microseconds since the epoch) wait for the next load.
+    """
     start = watermark.watermark_micros(tracker)
+    if until is not None:
+        source = source.where(F.col("loaded_time") <= instant_literal(until))
     end = newest_insert_micros(watermark.newer_than(source, start))
     rows = newest_station_days(watermark.within_range(source, start, end)).select(
         *STATION_COLUMNS,
@@ -101,18 +122,29 @@ def stage_station_increment(
 
 
 def stage_landing(
-    spark: SparkSession, landing_dir: str, folder: str, cutoff_micros: int
+    spark: SparkSession, landing_dir: str, folder: str, cutoff_micros: int, ledger_dir: str
 ) -> tuple[int, int]:
-    """Stage the manifest of landed '.csv' files and their typed readings."""
+    """Stage the waiting '.csv' files, their new lines, and those lines' typed readings.
+
+    A line counts as new if its number is above what the ledger notes for its
+    file. The lines are staged as read, so that the readings and the ledger
+    entries come from the same lines however the files grow meanwhile.
+    """
+    ledger = read_ledger(spark, ledger_dir)
     listed = list_landing_files(spark, landing_dir).where(
         F.col("modified_at") <= instant_literal(cutoff_micros)
     )
-    listed.write.parquet(f"{folder}/manifest")
+    waiting_files(listed, ledger).write.parquet(f"{folder}/manifest")
     manifest = spark.read.parquet(f"{folder}/manifest")
-    lines = read_landing_lines(spark, landing_dir).join(
+    new = read_text_lines(spark, landing_dir, taken=ledger).join(
         manifest.select("file_name"), "file_name", "left_semi"
     )
-    type_sensor_lines(lines).write.parquet(f"{folder}/sensor")
+    new.write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    type_sensor_lines(parse_lines(lines)).write.parquet(f"{folder}/sensor")
+    lines_taken(lines, ledger).join(manifest.select("file_name", "n_bytes"), "file_name").write.parquet(
+        f"{folder}/taken"
+    )
     return manifest.count(), spark.read.parquet(f"{folder}/sensor").count()
 
 
@@ -123,6 +155,8 @@ def stage_snapshot(
     landing_dir: str | None,
     run_dir: str,
     cutoff: datetime,
+    ledger_dir: str | None = None,
+    until: datetime | None = None,
 ) -> Snapshot:
     """Stage the run's snapshot once; a resumed run finds and reuses it.
 
@@ -134,11 +168,12 @@ def stage_snapshot(
     if info is None:
         folder = f"{run_dir}/snapshot-{uuid.uuid4().hex}"
         start, end, station_rows = stage_station_increment(
-            spark, station_source, tracker, f"{folder}/station"
+            spark, station_source, tracker, f"{folder}/station", to_micros(until)
         )
-        files, sensor_rows = 0, 0
+        files, sensor_rows, ledger_load = 0, 0, None
         if landing_dir is not None:
-            files, sensor_rows = stage_landing(spark, landing_dir, folder, to_micros(cutoff))
+            ledger_load = next_load(spark, ledger_dir)
+            files, sensor_rows = stage_landing(spark, landing_dir, folder, to_micros(cutoff), ledger_dir)
         info = dict(
             folder=folder,
             range_start=start,
@@ -146,16 +181,17 @@ def stage_snapshot(
             station_rows=station_rows,
             sensor_rows=sensor_rows,
             files=files,
+            ledger_load=ledger_load,
         )
         mark_done(run_dir, "snapshot", **info)
     return Snapshot(**info)
 
 
-def _append_once(run_dir: str, sink: TableSink, rows: DataFrame, count: int) -> int:
+def _append_once(run_dir: str, sink: TableSink, rows: DataFrame, count: int, load: str) -> int:
     marker = done(run_dir, f"sink-{sink.name}")
     if marker is not None:
         return marker["rows"]
-    sink.append(rows)
+    sink.append_load(rows, load)
     mark_done(run_dir, f"sink-{sink.name}", name=sink.name, rows=count)
     return count
 
@@ -171,6 +207,8 @@ def incremental_load(
     archive_dir: str | None = None,
     run_time: datetime | None = None,
     remove_archived: Callable[[str], None] | None = None,
+    ledger_dir: str | None = None,
+    trail: timedelta | None = None,
 ) -> DataFrame:
     """Run (or resume) one load; returns ``(destination, rows_written)`` per destination.
 
@@ -179,22 +217,29 @@ def incremental_load(
     ``remove_archived`` is the landing folder owner's function that deletes
     an original once its archive copy is verified; without it the files are
     copied and kept.
+
+    ``ledger_dir`` (default: ``landing_ledger`` beside the run folder) notes how
+    far each landed file is loaded; all loads of a landing folder must share it.
+    With ``trail``, station rows inserted less than that before ``run_time`` are
+    left for the next load, so rows committed late are not missed.
     """
     run_time = run_time or datetime.now(timezone.utc)
+    ledger_dir = ledger_dir or f"{run_dir.rstrip('/').rsplit('/', 1)[0]}/landing_ledger"
     snap = stage_snapshot(
-        spark, station_source, tracker.read(spark, TRACKER), landing_dir, run_dir, run_time
+        spark, station_source, tracker.read(spark, TRACKER), landing_dir, run_dir, run_time,
+        ledger_dir, None if trail is None else run_time - trail,
     )
     written: list[tuple[str, int]] = []
     station_rows = snap.station(spark).select(*STATION_COLUMNS)
     for sink in station_sinks:
-        written.append((sink.name, _append_once(run_dir, sink, station_rows, snap.station_rows)))
+        written.append((sink.name, _append_once(run_dir, sink, station_rows, snap.station_rows, snap.name)))
     sensor_rows = snap.sensor(spark).select(*SENSOR_FIELDS) if landing_dir else None
     for sink in sensor_sinks:
         n = snap.sensor_rows if sensor_rows is not None else 0
         if sensor_rows is None:
             written.append((sink.name, 0))
             continue
-        written.append((sink.name, _append_once(run_dir, sink, sensor_rows, n)))
+        written.append((sink.name, _append_once(run_dir, sink, sensor_rows, n, snap.name)))
 
     advanced = done(run_dir, "watermark")
     if advanced is None:
@@ -206,17 +251,36 @@ def incremental_load(
         mark_done(run_dir, "watermark", **advanced)
     written.append((TRACKER_DESTINATION, advanced["rows"]))
 
+    if landing_dir is not None and done(run_dir, "ledger") is None:
+        taken = spark.read.parquet(f"{snap.folder}/taken").withColumn("archived", F.lit(False))
+        note_load(taken, ledger_dir, snap.ledger_load)
+        mark_done(run_dir, "ledger", load=snap.ledger_load)
     if landing_dir is not None and archive_dir is not None and done(run_dir, "archive") is None:
         outcome = archive_files(
-            snap.manifest(spark), landing_dir, archive_dir, run_time,
-            remove_original=remove_archived,
+            snap.manifest(spark).withColumn("loaded_bytes", F.col("n_bytes")), landing_dir, archive_dir,
+            run_time, remove_original=remove_archived,
         )
         report = f"{run_dir}/archive-{uuid.uuid4().hex}"
         outcome.write.parquet(report)
+        _note_archived(spark, snap, report, ledger_dir)
         mark_done(run_dir, "archive", folder=report)
     return spark.createDataFrame(written, "destination string, rows_written bigint")
 
 
+def _note_archived(spark: SparkSession, snap: Snapshot, report: str, ledger_dir: str) -> None:
+    """Note which files of a load are archived; a removed one starts anew if its name returns."""
+    status = spark.read.parquet(report).select("file_name", "status")
+    taken = spark.read.parquet(f"{snap.folder}/taken").join(status, "file_name", "left")
+    removed = F.coalesce(F.col("status") == "archived", F.lit(False))
+    entries = taken.select(
+        "file_name",
+        F.when(removed, 0).otherwise(F.col("lines")).alias("lines"),
+        F.when(~removed, F.col("n_bytes")).alias("n_bytes"),
+        F.coalesce(F.col("status") == "copied", F.lit(False)).alias("archived"),
+    )
+    note_load(entries, ledger_dir, snap.ledger_load)
+
+
 def archive_outcome(spark: SparkSession, run_dir: str) -> DataFrame:
     """The archive report of a run: one row per file with its key and status."""
     return spark.read.parquet(done(run_dir, "archive")["folder"])

@@ -12,8 +12,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from monsoon.storage import CommittedTable
+from monsoon.storage import exists
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,10 @@ class TableSink:
         else:
             writer.save()
 
+    def append_load(self, df: DataFrame, load: str) -> None:
+        """Append the rows of one load. Repeating it after a crash may repeat rows here."""
+        self.append(df)
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read.format(self.format).options(**dict(self.options))
         if schema is not None and self.format not in ("jdbc",):
@@ -66,18 +72,39 @@ def file_sink(name: str, path: str, fmt: str = "parquet") -> TableSink:
     return TableSink(name=name, format=fmt, path=path)
 
 
-def append_load_once(df: DataFrame, path: str, load_id: str) -> bool:
-    """Append one load to a file table so that it lands exactly once.
+@dataclass(frozen=True)
+class LoadPartitions(TableSink):
+    """A table stored as files with one partition, ``load``, per load.
 
-    The table is a :class:`~monsoon.storage.CommittedTable`: the load's rows
-    go to a fresh folder that becomes visible only when its commit marker is
-    written, so a crash inside the append shows no partial rows, and a retry
-    of a committed load is skipped instead of adding a second copy. Returns
-    ``False`` when the load had already been committed.
+    A load is written as its own partition and replaces only what an earlier
+    attempt of the same load left there, so a load that is repeated after a
+    crash, at whatever point, lands exactly once. Load names must be unique
+    within the table.
     """
-    return CommittedTable(path).append_part(df, f"load-{load_id}")
 
+    def append(self, df: DataFrame) -> None:
+        raise TypeError(f"{self.name} takes whole loads: use append_load")
+
+    def append_load(self, df: DataFrame, load: str) -> None:
+        (
+            df.withColumn("load", F.lit(load))
+            .write.format(self.format)
+            .partitionBy("load")
+            .option("partitionOverwriteMode", "dynamic")
+            .mode("overwrite")
+            .save(self.path)
+        )
 
-def read_loads(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Every committed load of a table written by :func:`append_load_once`."""
-    return CommittedTable(path).read(spark, schema, prefix="load-")
+    def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """All loads; with a ``schema``, an empty table where no load was written yet."""
+        if schema is None:
+            return super().read(spark)
+        schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        if not exists(self.path):
+            return spark.createDataFrame([], schema)
+        return super().read(spark, schema)
+
+
+def load_partitions(name: str, path: str, fmt: str = "parquet") -> LoadPartitions:
+    """A table stored as files in which every load lands exactly once."""
+    return LoadPartitions(name=name, format=fmt, path=path)

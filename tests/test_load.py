@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from monsoon.plans.load import archive_outcome, incremental_load
 from monsoon.schemas import STATION, TRACKER
 from monsoon.session import run_dir
-from monsoon.sinks.tables import TableSink, file_sink
+from monsoon.sinks.tables import TableSink, file_sink, load_partitions
 
 UTC = timezone.utc
 HEADER = "Sensor_id,location,timestamp,temp_celsius,humidity_percent,rain_mm\n"
@@ -26,7 +26,7 @@ def remove_landed(uri: str) -> None:
 
 
 class Unreachable(TableSink):
-    def append(self, df):
+    def append_load(self, df, load):
         raise OSError(f"{self.name} is unreachable")
 
 
@@ -57,18 +57,18 @@ def setup(spark):
     sinks = dict(
         tracker=file_sink("load_tracker", f"{base}/tracker"),
         station_sinks=[
-            file_sink("final_station", f"{base}/final_station"),
-            file_sink("weather_station_data", f"{base}/weather_station_data"),
+            load_partitions("final_station", f"{base}/final_station"),
+            load_partitions("weather_station_data", f"{base}/weather_station_data"),
         ],
         sensor_sinks=[
-            file_sink("final_sensor", f"{base}/final_sensor"),
-            file_sink("sensor_data", f"{base}/sensor_data"),
+            load_partitions("final_sensor", f"{base}/final_sensor"),
+            load_partitions("sensor_data", f"{base}/sensor_data"),
         ],
     )
     return base, station, landing, sinks
 
 
-def _run(spark, base, station, landing, sinks, run="run-1", **overrides):
+def _run(spark, base, station, landing, sinks, run="run-1", remove=remove_landed, **overrides):
     args = dict(sinks)
     args.update(overrides)
     written = incremental_load(
@@ -81,7 +81,7 @@ def _run(spark, base, station, landing, sinks, run="run-1", **overrides):
         landing_dir=landing,
         archive_dir=f"{base}/archive",
         run_time=datetime.now(UTC) + timedelta(seconds=1),
-        remove_archived=remove_landed,
+        remove_archived=remove,
     )
     return {r.destination: r.rows_written for r in written.collect()}
 
@@ -223,3 +223,59 @@ def test_load_history_reports_each_run_from_its_markers(spark, setup):
     }
     assert done_run.watermark_advanced is True and done_run.archived is True
     assert done_run.station_rows == 2 and done_run.sensor_rows == 3 and done_run.files == 2
+
+
+def test_kept_originals_are_loaded_once_and_grown_ones_go_on(spark, setup):
+    base, station, landing, sinks = setup
+    assert _run(spark, base, station, landing, sinks, remove=None)["final_sensor"] == 3
+    assert set(_run(spark, base, station, landing, sinks, run="run-2", remove=None).values()) == {0}
+    assert len(os.listdir(f"{base}/archive/sensor_backup")) == 2
+    with open(f"{landing}/b.csv", "a") as f:
+        f.write("Sensor_4,Goa,2025-06-16T05:01:00Z,22.0,52.0,302.0\n")
+    assert _run(spark, base, station, landing, sinks, run="run-3", remove=None)["final_sensor"] == 1
+    ids = [r.Sensor_id for r in sinks["sensor_sinks"][0].read(spark).collect()]
+    assert sorted(ids) == ["Sensor_1", "Sensor_2", "Sensor_3", "Sensor_4"]
+
+
+def test_a_name_used_again_after_its_file_was_removed_is_loaded_anew(spark, setup):
+    base, station, landing, sinks = setup
+    _run(spark, base, station, landing, sinks)
+    with open(f"{landing}/b.csv", "w") as f:
+        f.write(HEADER + "Sensor_9,Goa,2025-06-17T05:00:00Z,22.0,52.0,302.0\n")
+    assert _run(spark, base, station, landing, sinks, run="run-2")["final_sensor"] == 1
+    assert os.listdir(landing) == ["notes.txt"]
+
+
+def test_a_file_that_grew_since_it_was_listed_is_not_removed(spark):
+    from monsoon.operators.archive import archive_files
+
+    base = run_dir(spark, "test_grown")
+    os.makedirs(f"{base}/landing")
+    for name, text in (("a.csv", "1\n"), ("b.csv", "1\n2\n")):
+        with open(f"{base}/landing/{name}", "w") as f:
+            f.write(text)
+    files = spark.createDataFrame([("a.csv", 2), ("b.csv", 2)], "file_name string, loaded_bytes long")
+    out = archive_files(files, f"{base}/landing", f"{base}/archive", datetime(2025, 7, 1), remove_original=remove_landed)
+    assert {r.file_name: r.status for r in out.collect()} == {"a.csv": "archived", "b.csv": "failed"}
+    assert os.listdir(f"{base}/landing") == ["b.csv"]
+    assert len(os.listdir(f"{base}/archive/sensor_backup")) == 1
+
+
+def test_crash_between_append_and_marker_repeats_no_row(spark, setup, monkeypatch):
+    from monsoon.plans import load
+
+    base, station, landing, sinks = setup
+    keep = load.mark_done
+
+    def crash(run, step, **payload):
+        if step == "sink-final_sensor":
+            raise OSError("lost before the marker")
+        keep(run, step, **payload)
+
+    monkeypatch.setattr(load, "mark_done", crash)
+    with pytest.raises(OSError):
+        _run(spark, base, station, landing, sinks)
+    monkeypatch.setattr(load, "mark_done", keep)
+    _run(spark, base, station, landing, sinks)
+    for sink in sinks["station_sinks"] + sinks["sensor_sinks"]:
+        assert sink.read(spark).count() == (2 if "station" in sink.name else 3)
