@@ -68,8 +68,13 @@ def is_json_object(value: Column | str) -> Column:
     recognised by parsing the text as a string map, which fails for anything
     but an object.
     """
-    parsed = _one_value(value, T.MapType(T.StringType(), T.StringType()))
-    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, 0).isNotNull(), F.lit(False))
+    return json_object(value, T.StringType()).isNotNull()
+
+
+def json_object(value: Column | str, kind: T.DataType) -> Column:
+    """The keys and values of a JSON object as a map, NULL for anything else."""
+    parsed = _one_value(value, T.MapType(T.StringType(), kind))
+    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
 
 
 def encode_observation(*fields: Column | str) -> Column:

@@ -28,6 +28,15 @@ def publish_observations(
     topic.publish(observation_messages(responses).select("value"), fmt, options, path)
 
 
+def published_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the captured responses, log the failed ones, and show what was published for each."""
+    folder = run_dir(spark, "publish_observations")
+    responses = api_responses(spark, tables_dir)
+    failures = TableSink("failed_responses", "parquet", f"{folder}/failed_responses")
+    publish_observations(responses, failures, fmt="parquet", path=f"{folder}/topic")
+    return observation_messages(responses)
+
+
 def published_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the captured responses to an empty topic and read it back (key, value)."""
     folder = run_dir(spark, "publish")

@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monsoon.functions.timeops import LOCAL_OFFSET_MINUTES, shift, utc_date
+from monsoon.functions.timeops import LOCAL_OFFSET_MINUTES, instant_literal, shift, utc_date
 from monsoon.operators import quality, reconcile, watermark
 from monsoon.operators.dedupe import exact_copies, newest_station_days
 from monsoon.schemas import STATION_COLUMNS
+from monsoon.session import run_dir
+from monsoon.sinks.tables import file_sink, load_partitions
 from monsoon.sources.tables import (
     STATION_SOURCE,
     STATION_TARGET,
@@ -102,6 +104,20 @@ def next_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watermark.advance_watermark(increment(spark, tables_dir, mark), mark)
 
 
+def stored_next_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the increment into a station table, then store the new watermark and read it back."""
+    folder = run_dir(spark, "advance_watermark")
+    tracker = file_sink("load_tracker", f"{folder}/load_tracker")
+    tracker.append(read_table(spark, tables_dir, TRACKER))
+    load_partitions("final_station", f"{folder}/final_station").append_load(
+        dedupe_station_days(spark, tables_dir), "increment"
+    )
+    before = stored_watermark(spark, tables_dir)
+    mark = next_watermark(spark, tables_dir).select(F.col("new_watermark").alias("last_loaded_time"))
+    tracker.append(mark.where(~F.col("last_loaded_time").eqNullSafe(instant_literal(before))))
+    return watermark.read_watermark(tracker.read(spark)).withColumnRenamed("watermark", "new_watermark")
+
+
 NEXT_WATERMARK_SQL = (
     f"SELECT greatest(coalesce(max(loaded_time), {_W}), coalesce({_W}, max(loaded_time))) "
     f"AS new_watermark FROM {_INCREMENT}"

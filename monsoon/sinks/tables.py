@@ -96,13 +96,16 @@ class LoadPartitions(TableSink):
         )
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """All loads; with a ``schema``, an empty table where no load was written yet."""
+        """All loads, with the load's name as ``load``.
+
+        With a ``schema``, its columns alone, and no rows where no load was written yet.
+        """
         if schema is None:
             return super().read(spark)
         schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
         if not exists(self.path):
             return spark.createDataFrame([], schema)
-        return super().read(spark, schema)
+        return super().read(spark, schema).select(*schema.fieldNames())
 
 
 def load_partitions(name: str, path: str, fmt: str = "parquet") -> LoadPartitions:

@@ -10,7 +10,7 @@ from monsoon.operators import arrival, observations
 from monsoon.operators.observations import stored_observations
 from monsoon.plans import messages, responses
 from monsoon.streaming import jobs
-from monsoon.streaming.stateful import city_daily_summary_stream, dedupe_stream, late_stream
+from monsoon.streaming import ordered
 
 
 def assert_same_rows(a, b):
@@ -67,18 +67,25 @@ def _messages(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
-def _through_stream(spark, df, transform):
-    """Run a streaming transform over the rows of ``df`` and collect its output."""
+def _in_order(spark, batches, rule, partitions):
+    """Run a rule over a topic whose micro-batches are the given frames; its rows so far."""
+    import time
+
     from monsoon.schemas import MESSAGE
     from monsoon.session import run_dir
-    from monsoon.streaming.sinks import run_until_done, start_parquet_append
+    from monsoon.streaming.sinks import run_until_done
     from monsoon.streaming.sources import file_table_stream
 
     folder = run_dir(spark, "test_stream")
-    df.write.parquet(f"{folder}/in")
-    out = transform(file_table_stream(spark, f"{folder}/in", MESSAGE))
-    run_until_done(start_parquet_append(out, f"{folder}/out", f"{folder}/cp", None))
-    return spark.read.parquet(f"{folder}/out").collect()
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        time.sleep(1.1)
+    stream = ordered.OrderedStream(f"{folder}/ordered", rule, partitions)
+    source = file_table_stream(spark, f"{folder}/in", MESSAGE, max_files_per_trigger=1)
+    query = stream.start(source, None)
+    run_until_done(query)
+    assert sum(1 for p in query.recentProgress if p["numInputRows"] > 0) == len(batches)
+    return stream.read(spark)
 
 
 def test_stateful_rules_on_hand_made_arrivals(spark):
@@ -97,24 +104,42 @@ def test_stateful_rules_on_hand_made_arrivals(spark):
         (None, b"{broken", "t", 1, 2, t0 + timedelta(minutes=7), 0),
     ]
     df = _messages(spark, rows)
-    kept = {r.offset + 10 * r.partition for r in _through_stream(spark, df, dedupe_stream)}
+    kept = {r.offset + 10 * r.partition for r in _in_order(spark, [df], ordered.DEDUPE, 2).collect()}
     assert kept == {0, 2, 10, 11, 12}
     assert {r.offset + 10 * r.partition for r in arrival.redeliveries_within(df).collect()} == kept
-    late = _through_stream(spark, df, late_stream)
+    late = _in_order(spark, [df], ordered.LATE, 2).collect()
     assert [(r.partition, r.offset, r.lateness_seconds) for r in late] == [(1, 0, 3600.0)]
 
 
-def test_daily_summary_stream_keeps_late_but_bounded(spark):
-    """Made-up observations of one city; the stream form works on a static frame too."""
-    rows = spark.createDataFrame(
-        [("A", 280.0, 50), ("A", 290.0, None), (None, 300.0, 10)],
-        "city string, temperature double, humidity int",
-    ).selectExpr("*", "TIMESTAMP'2025-06-08 10:00:00Z' AS loaded_time")
-    out = city_daily_summary_stream(rows).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert (r.city, r.observations, r.min_temperature, r.max_temperature) == ("A", 2, 280.0, 290.0)
-    assert r.avg_humidity == 50.0 and str(r.day) == "2025-06-08"
+def test_daily_summary_leaves_out_what_arrives_two_days_late(spark):
+    """Made-up observations of one city, judged against what had arrived before each."""
+    from datetime import datetime, timedelta, timezone
+
+    t0 = datetime(2025, 6, 8, 12, 0, tzinfo=timezone.utc)
+
+    def said(offset, event, city, temperature, humidity):
+        text = (
+            f'{{"location_timestamp": "{event:%Y-%m-%dT%H:%M:%SZ}", "city": {city}, '
+            f'"temperature": {temperature}, "humidity": {humidity}}}'
+        )
+        return None, text.encode(), "t", 0, offset, t0 + timedelta(minutes=offset), 0
+
+    days = timedelta(days=1)
+    rows = [
+        said(0, t0 - 3 * days, '"A"', 270.0, 40),
+        said(1, t0, "null", 250.0, 10),
+        said(2, t0 - 2 * days, '"A"', 280.0, 50),
+        said(3, t0 - 2 * days - timedelta(seconds=1), '"A"', 200.0, 50),
+        said(4, t0 - 2 * days, '"A"', 290.0, "null"),
+    ]
+    batches = [_messages(spark, rows[:2]), _messages(spark, rows[2:4]), _messages(spark, rows[4:])]
+    parts = _in_order(spark, batches, ordered.SUMMARY, 1)
+    got = sorted(tuple(r) for r in ordered.day_summary(parts).select(*jobs.SUMMARY_COLUMNS).collect())
+    day = (t0 - 3 * days).date()
+    assert got == [
+        ("A", day, 1, 270.0, 270.0, 270.0, 40.0),
+        ("A", day + days, 2, 280.0, 290.0, 285.0, 50.0),
+    ]
 
 
 def test_decode_undoes_encode(spark, sf001):
@@ -167,82 +192,83 @@ def test_landing_stream_takes_each_file_once_across_restarts(spark):
 def test_stateful_streams_do_not_depend_on_micro_batch_boundaries(spark, sf001):
     from monsoon.schemas import MESSAGE, STORED_OBSERVATION, STORED_OBSERVATION_COLUMNS
     from monsoon.session import run_dir
-    from monsoon.streaming.sinks import UpdateLog, run_until_done, start_parquet_append
+    from monsoon.streaming.sinks import UpdateLog, run_until_done
     from monsoon.streaming.sources import file_table_stream
     from monsoon.streaming.stateful import latest_per_city_stream
 
-    import time
-
-    base = run_dir(spark, "test_batches")
     topic = messages.messages(spark, sf001)
+    # Partition 1 arrives a micro-batch after the others; the last cut holds the rest of all.
     micros = topic.select(F.unix_micros("timestamp").alias("t"))
-    cuts = micros.approxQuantile("t", [i / 6 for i in range(1, 6)], 0.0)
-    bounds = [None, *cuts, None]
-    for lo, hi in zip(bounds, bounds[1:], strict=False):
-        part = topic
-        if lo is not None:
-            part = part.where(F.unix_micros("timestamp") > lo)
-        if hi is not None:
-            part = part.where(F.unix_micros("timestamp") <= hi)
-        part.coalesce(1).write.mode("append").parquet(f"{base}/topic")
-        time.sleep(1.1)
-
-    def stream():
-        return file_table_stream(spark, f"{base}/topic", MESSAGE, max_files_per_trigger=1)
-
-    for name, transform, expected in (
-        ("dedupe", dedupe_stream, arrival.redeliveries_within(topic, 3600)),
-        ("late", late_stream, messages.late_messages(spark, sf001)),
+    third, two_thirds = micros.approxQuantile("t", [1 / 3, 2 / 3], 0.0)
+    t, lagging = F.unix_micros("timestamp"), F.col("partition") == 1
+    turn = F.when(t <= third, 0).when(t <= two_thirds, 1).otherwise(2) + lagging.cast("int")
+    batches = [topic.where(turn == n) for n in range(4)]
+    partitions = topic.select("partition").distinct().count()
+    kept = arrival.redeliveries_within(topic, 3600)
+    summary = arrival.city_day_summary(observations.timed_messages(kept))
+    for rule, expected in (
+        (ordered.DEDUPE, kept),
+        (ordered.LATE, messages.late_messages(spark, sf001)),
+        (ordered.SUMMARY, summary.select(*jobs.SUMMARY_COLUMNS)),
     ):
-        q = start_parquet_append(transform(stream()), f"{base}/{name}", f"{base}/{name}-cp", None)
-        run_until_done(q)
-        assert sum(1 for p in q.recentProgress if p["numInputRows"] > 0) >= 6
-        assert_same_rows(spark.read.parquet(f"{base}/{name}").select(*expected.columns), expected)
+        got = _in_order(spark, batches, rule, partitions)
+        got = ordered.day_summary(got) if rule is ordered.SUMMARY else got
+        assert_same_rows(got.select(*expected.columns), expected)
 
+    base = run_dir(spark, "test_batches")
+    topic.repartition(4).write.parquet(f"{base}/topic")
+    stream = file_table_stream(spark, f"{base}/topic", MESSAGE, max_files_per_trigger=1)
     log = UpdateLog(f"{base}/latest", ("city",))
-    run_until_done(log.start(latest_per_city_stream(stream()), f"{base}/latest-cp", None))
+    run_until_done(log.start(latest_per_city_stream(stream), f"{base}/latest-cp", None))
     assert_same_rows(
         log.read(spark, STORED_OBSERVATION_COLUMNS, STORED_OBSERVATION),
         messages.latest_per_city(spark, sf001),
     )
 
 
-def test_crowded_buckets_split_without_changing_results(spark, sf001):
+def test_bucket_width_does_not_change_results(spark, sf001):
     topic = messages.messages(spark, sf001)
-    assert_same_rows(arrival.late_messages(topic, max_bucket_rows=5), messages.late_messages(spark, sf001))
-    assert_same_rows(
-        arrival.redeliveries_within(topic, 3600, max_bucket_rows=1),
-        arrival.redeliveries_within(topic, 3600),
-    )
+    for seconds in (1, 86_400):
+        assert_same_rows(arrival.late_messages(topic, seconds), messages.late_messages(spark, sf001))
+        assert_same_rows(
+            arrival.redeliveries_within(topic, 3600, seconds), arrival.redeliveries_within(topic, 3600)
+        )
 
 
 def test_dedupe_stream_never_drops_messages_of_a_lagging_partition(spark):
     """Made-up messages: partition 1 lags two hours behind partition 0."""
-    import time
     from datetime import datetime, timedelta, timezone
 
-    from monsoon.schemas import MESSAGE
-    from monsoon.session import run_dir
-    from monsoon.streaming.sinks import run_until_done, start_parquet_append
-    from monsoon.streaming.sources import file_table_stream
-
     t0 = datetime(2025, 6, 8, 9, 0, tzinfo=timezone.utc)
     a = b'{"location_timestamp": "2025-06-08T09:00:00Z", "city": "A"}'
     b = b'{"location_timestamp": "2025-06-08T09:40:00Z", "city": "B"}'
-    first = [(None, a, "t", 0, 0, t0, 0), (None, b"{}", "t", 0, 1, t0 + timedelta(hours=3), 0)]
+    first = [
+        (None, a, "t", 0, 0, t0, 0),
+        (None, a, "t", 0, 1, t0 + timedelta(minutes=80), 0),
+        (None, b"{}", "t", 0, 2, t0 + timedelta(hours=3), 0),
+    ]
     later = [
         (None, a, "t", 1, 0, t0 + timedelta(minutes=30), 0),
         (None, b, "t", 1, 1, t0 + timedelta(minutes=40), 0),
     ]
-    base = run_dir(spark, "test_lagging")
-    for rows in (first, later):
-        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(f"{base}/in")
-        time.sleep(1.1)
-    source = file_table_stream(spark, f"{base}/in", MESSAGE, max_files_per_trigger=1)
-    kept_stream = dedupe_stream(source, retain_seconds=4 * 3600)
-    run_until_done(start_parquet_append(kept_stream, f"{base}/out", f"{base}/cp", None))
-    kept = sorted((r.partition, r.offset) for r in spark.read.parquet(f"{base}/out").collect())
-    assert kept == [(0, 0), (0, 1), (1, 1)]
+    kept = _in_order(spark, [_messages(spark, first), _messages(spark, later)], ordered.DEDUPE, 2)
+    # The second copy in partition 0 repeats one that only arrived with partition 1.
+    assert sorted((r.partition, r.offset) for r in kept.collect()) == [(0, 0), (0, 2), (1, 1)]
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark):
+    """Made-up messages: the state after a batch does not depend on how often it ran."""
+    from datetime import datetime, timedelta, timezone
+
+    from monsoon.session import run_dir
+
+    t0 = datetime(2025, 6, 8, 9, 0, tzinfo=timezone.utc)
+    a = b'{"location_timestamp": "2025-06-08T09:00:00Z", "city": "A"}'
+    stream = ordered.OrderedStream(run_dir(spark, "test_repeat"), ordered.DEDUPE, 1)
+    for number in (0, 1, 1, 2, 2):
+        row = (None, a, "t", 0, number, t0 + timedelta(minutes=50 * number), 0)
+        stream.take(_messages(spark, [row]).select(*ordered.COLUMNS), number)
+    assert [r.offset for r in stream.read(spark).collect()] == [0]
 
 
 def test_quarantine_split_partitions_the_stream(spark, sf001):
@@ -274,3 +300,32 @@ def test_ingest_can_lay_out_files_by_event_day(spark, sf001):
     landed = spark.read.parquet(f"{base}/out")
     expected = stored_observations(messages.messages(spark, sf001)).withColumn("day", utc_date("loaded_time"))
     assert_same_rows(landed.select(*expected.columns), expected)
+
+
+def test_latest_reads_what_arrived_while_the_stream_was_down(spark):
+    """Made-up messages before the first start, during a pause, and after it."""
+    import time
+    from datetime import datetime, timezone
+
+    from monsoon.session import run_dir
+    from monsoon.streaming.sinks import run_until_done, start_parquet_append
+    from monsoon.streaming.sources import captured_message_stream
+
+    base = run_dir(spark, "test_latest")
+
+    def arrive(offset):
+        row = (None, b"{}", "t", 0, offset, datetime.now(timezone.utc), 0)
+        _messages(spark, [row]).coalesce(1).write.mode("append").parquet(f"{base}/topic")
+        time.sleep(1.1)
+
+    def run():
+        source = captured_message_stream(spark, f"{base}/topic", "latest", position=f"{base}/start")
+        run_until_done(start_parquet_append(source, f"{base}/out", f"{base}/cp", None))
+
+    arrive(0)
+    run()
+    arrive(1)
+    run()
+    arrive(2)
+    run()
+    assert sorted(r.offset for r in spark.read.parquet(f"{base}/out").collect()) == [1, 2]
