@@ -59,21 +59,31 @@ class Trie:
         """
         if len(word) > self.longest + 1 or self.shortened.isdisjoint(_shortened(word)):
             return 0.0
-        best, stack = 0.0, [(self.root, tuple(range(len(word) + 1)))]
-        while stack:
-            node, row = stack.pop()
+        best, node = 0.0, self.root
+        for i in range(len(word) + 1):
+            # The one edit falls here: a letter too few, another letter, or one too many.
             for ch, child in node.items():
-                if ch == "":
-                    if row[-1] <= 1:
-                        best = max(best, child)
-                    continue
-                state = [row[0] + 1]
-                for i, letter in enumerate(word):
-                    state.append(min(state[i] + 1, row[i + 1] + 1, row[i] + (letter != ch)))
-                if min(state) <= 1:
-                    stack.append((child, tuple(state)))
+                if ch:
+                    best = max(best, self._rest(child, word, i), self._rest(child, word, i + 1))
+            best = max(best, self._rest(node, word, i + 1))
+            if i == len(word):
+                return max(best, node.get("", 0.0))
+            node = node.get(word[i])
+            if node is None:
+                return best
         return best
 
+    @staticmethod
+    def _rest(node: dict, word: str, start: int) -> float:
+        """The weight of the term that ends with ``word`` from ``start`` on; 0 if there is none."""
+        if start > len(word):
+            return 0.0
+        for ch in word[start:]:
+            node = node.get(ch)
+            if node is None:
+                return 0.0
+        return node.get("", 0.0)
+
 
 @dataclass
 class Model:
@@ -161,12 +171,11 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return b
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_000) -> Model:
+def fit(labelled: DataFrame, max_rows: int = 20_000) -> Model:
     """Learn a model from rows of ``text`` and ``toxic`` (0 or 1; other rows are ignored).
 
-    At most about ``max_rows`` rows are used, drawn by a hash of the text, and at
-    most ``max_terms`` terms are kept; both bound the model, not what it is
-    applied to. Half of the rows choose the terms and the other half set the
+    At most about ``max_rows`` rows are used, drawn by a hash of the text; that bounds
+    the model, not what it is applied to. Half of the rows choose the terms and the other half set the
     coefficients. Without both labels in the rows every text scores 0.
     """
     rows = few_at_once(labelled).where("toxic in (0, 1) and text is not null").select("text", "toxic")
@@ -184,8 +193,6 @@ def fit(labelled: DataFrame, max_rows: int = 20_000, max_terms: int = 2_000) ->
         .agg(F.sum("toxic").alias("pos"), F.sum(1 - F.col("toxic")).alias("neg"))
         .withColumn("odds", F.log((F.col("pos") + 0.2) / sizes[1] / ((F.col("neg") + 0.5) / sizes[0])))
         .where("pos >= 3 and odds > 1.6")
-        .orderBy(F.desc(F.col("odds") * F.sqrt("pos")), "term")
-        .limit(max_terms)
         .collect()
     )
     words = {r.term: r.odds for r in counts}
