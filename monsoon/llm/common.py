@@ -55,3 +55,13 @@ def names(schema: str) -> list[str]:
 def rows_of(rows: list[tuple], schema: str) -> pd.DataFrame:
     """Rows for Spark as they are: whole numbers keep all digits beside nulls."""
     return pd.DataFrame(rows, columns=names(schema), dtype=object)
+
+
+def bytes_by_sign() -> dict[str, int]:
+    """The byte behind each character in which byte-level vocabularies are written.
+
+    Printable Latin-1 bytes stand for themselves, the others for the characters from 256 on.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [n for n in range(256) if n not in shown]
+    return {chr(n): n for n in shown} | {chr(256 + i): n for i, n in enumerate(hidden)}

@@ -10,15 +10,19 @@ reads, so nothing is shuffled and memory holds one window and one batch.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
-from monsoon.llm.common import few_at_once, table
+from monsoon.llm.common import bytes_by_sign, few_at_once, table
 
 CAPACITY = 4096
 END_ID = 2
@@ -29,17 +33,33 @@ PIECES = (
 )
 
 
+# Stands for the end of a word, which the vocabulary writes as </w>.
+END = "\U0010ffff"
+PARTS = re.compile("[A-Za-z]+|[^A-Za-z]+")
+
+
 class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit numbers.
 
-    The vocabulary must drop white space, as ``word_bpe`` files do; a text's
-    ids are then those of its words in turn, and each word is encoded once.
+    The vocabulary must be of the ``word_bpe`` kind: white space and case are dropped,
+    and ids follow the order of merges. A text's ids are then those of its words in turn,
+    and each word is encoded once. Words of letters only go through a faster encoder of
+    the same merges, all new ones of a text at once.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
+        byte, end = bytes_by_sign(), END.encode()
+        ids = {bytes([n]): -1 for n in range(256)} | {end[:n]: -1 for n in (2, 3, 4)}
+        special = self.tokenizer.get_added_tokens_decoder()
+        for entry, number in sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1]):
+            if number not in special:
+                word = entry.removesuffix("</w>")
+                ids[bytes(byte[c] for c in word) + (end if word != entry else b"")] = number
+        self.ids = np.array(list(ids.values()))
+        self.is_end = np.array([len(entry) > 4 and entry.endswith(end) for entry in ids])
+        ranks = {entry: rank for rank, entry in enumerate(ids)}
+        self.letters = tiktoken.Encoding("words", pat_str=f"[^{END}]*{END}", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
@@ -48,12 +68,35 @@ class WordEncoder:
         if len(self.known) + len(new) > 500_000:
             self.known.clear()
             new = list(set(words))
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, e in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+        if new:
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, words: list[str]) -> None:
+        # Letters never join other signs, but for endings after an apostrophe and special tokens.
+        mixed = {
+            w: PARTS.findall(w)
+            for w in words
+            if w.isascii() and not w.isalpha() and "'" not in w and "<|" not in w
+        }
+        parts = {p for own in mixed.values() for p in own if p not in self.known}
+        parts.update(w for w in words if w not in mixed)
+        simple = [w for w in parts if w.isalpha() and (w.isascii() or w.islower() and is_normalized("NFC", w))]
+        if simple:
+            self.encode_letters(simple)
+        other = [w for w in parts if w not in self.known]
+        for word, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = np.array(e.ids, dtype="<u4").tobytes()
+        for word, own in mixed.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, own))
+
+    def encode_letters(self, words: list[str]) -> None:
+        ranks = np.array(self.letters.encode_ordinary(END.join(words).lower() + END))
+        data, start = self.ids[ranks].astype("<u4").tobytes(), 0
+        for word, last in zip(words, np.flatnonzero(self.is_end[ranks]).tolist(), strict=True):
+            self.known[word] = data[4 * start : 4 * last + 4]
+            start = last + 1
+
 
 def fullest(lengths: list[int], capacity: int) -> list[int]:
     """Positions of the lengths whose sum comes closest to ``capacity`` from below.

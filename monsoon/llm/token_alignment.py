@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from monsoon.llm.common import few_at_once, rows_of, settled, table
+from monsoon.llm.common import bytes_by_sign, few_at_once, rows_of, settled, table
 
 RANGE = 1 << 16  # characters of a long text that one task aligns at a time
 FAN_IN = 32
@@ -109,11 +109,7 @@ class Aligner:
     """
 
     def __init__(self, a_path: str, b_path: str):
-        # Byte-level vocabularies show printable Latin-1 bytes as themselves and the
-        # others as the characters from 256 on.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [n for n in range(256) if n not in shown]
-        byte = {chr(n): n for n in shown} | {chr(256 + i): n for i, n in enumerate(hidden)}
+        byte = bytes_by_sign()
         with open(a_path, encoding="utf-8") as file:
             vocabulary = json.load(file)
         special = {token["id"] for token in vocabulary["added_tokens"]}
