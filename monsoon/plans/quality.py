@@ -20,7 +20,9 @@ from monsoon.operators.quality import split_valid, validate_sensor_rows, validat
 from monsoon.plans.messages import DECODED_MESSAGES_CTE, messages
 from monsoon.plans.sensors import VALIDATED_SENSOR_ROWS_SQL, sensor_readings
 from monsoon.plans.station import VALIDATED_STATION_DAYS_SQL, station_source
-from monsoon.sinks.tables import TableSink
+from monsoon.schemas import MESSAGE_ID
+from monsoon.session import run_dir
+from monsoon.sinks.tables import TableSink, file_sink
 
 
 def daily_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,3 +85,30 @@ def route_checked(
     counts = staged.groupBy("valid").count().collect()
     by_flag = {r["valid"]: r["count"] for r in counts}
     return by_flag.get(True, 0), by_flag.get(False, 0)
+
+
+def routed(checked: DataFrame, name: str) -> DataFrame:
+    """Checked rows after routing: read back from the table ``name`` and its quarantine."""
+    spark = checked.sparkSession
+    folder = run_dir(spark, f"routed-{name}")
+    good, bad = (file_sink(n, f"{folder}/{n}") for n in (name, f"{name}_quarantine"))
+    route_checked(spark, checked, good, bad, folder)
+    passed = good.read(spark).withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")})
+    return passed.unionByName(bad.read(spark)).select(*checked.columns)
+
+
+def routed_station_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station days with their verdict; only valid ones reach the station table."""
+    return routed(validate_station_days(station_source(spark, tables_dir)), "final_station")
+
+
+def routed_sensor_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor readings with their verdict; only valid ones reach the sensor table."""
+    return routed(validate_sensor_rows(sensor_readings(spark, tables_dir)), "final_sensor")
+
+
+def quarantined_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that cannot be used, from the quarantine table; the others were passed on."""
+    checked = with_quarantine_reason(messages(spark, tables_dir))
+    rows = routed(checked.withColumn("valid", F.col("reason").isNull()), "observations")
+    return rows.where(~F.col("valid")).select(*MESSAGE_ID, "value", "reason")

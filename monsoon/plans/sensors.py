@@ -19,6 +19,7 @@ from monsoon.operators.quality import validate_sensor_rows
 from monsoon.schemas import SENSOR_FIELDS
 from monsoon.session import run_dir
 from monsoon.sinks.landing import land_sensor_csv
+from monsoon.sinks.tables import stored
 from monsoon.sources.landing import read_landing_lines
 from monsoon.sources.tables import LANDED_FILES, SENSOR_LANDING, read_table
 
@@ -161,6 +162,11 @@ def landing_manifest(
     )
 
 
+def kept_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The manifest as stored with the load, for the archive to take exactly these files."""
+    return stored(landing_manifest(spark, tables_dir), "landing-manifest", "manifest")
+
+
 LANDING_MANIFEST_SQL = f"""
 SELECT f.file_name, f.modified_at, coalesce(c.n, 0) AS rows
 FROM landed_files f LEFT JOIN (
@@ -174,5 +180,5 @@ def landed_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings landed as new CSV files, then read back with the landing rules."""
     folder = f"{run_dir(spark, 'land_sensor_csv')}/landing"
     land_sensor_csv(sensor_readings(spark, tables_dir), folder)
-    back = sensors.type_sensor_lines(read_landing_lines(spark, folder))
+    back = sensors.type_sensor_lines(read_landing_lines(spark, folder, line_breaks=True))
     return back.select(*SENSOR_FIELDS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from monsoon.session import run_dir
 from monsoon.storage import exists
 
 
@@ -111,3 +112,10 @@ class LoadPartitions(TableSink):
 def load_partitions(name: str, path: str, fmt: str = "parquet") -> LoadPartitions:
     """A table stored as files in which every load lands exactly once."""
     return LoadPartitions(name=name, format=fmt, path=path)
+
+
+def stored(rows: DataFrame, job: str, name: str) -> DataFrame:
+    """``rows`` appended to a table ``name`` in a new folder of the job, and read back."""
+    table = file_sink(name, f"{run_dir(rows.sparkSession, job)}/{name}")
+    table.append(rows)
+    return table.read(rows.sparkSession, rows.schema)

@@ -279,3 +279,27 @@ def test_crash_between_append_and_marker_repeats_no_row(spark, setup, monkeypatc
     _run(spark, base, station, landing, sinks)
     for sink in sinks["station_sinks"] + sinks["sensor_sinks"]:
         assert sink.read(spark).count() == (2 if "station" in sink.name else 3)
+
+
+def test_text_with_line_breaks_survives_landing_in_split_files(spark):
+    """Made-up locations with line breaks and quotes, in one file read as many splits."""
+    from monsoon.operators.sensors import type_sensor_lines
+    from monsoon.sinks.landing import land_sensor_csv
+    from monsoon.sources.landing import read_landing_lines
+
+    base = run_dir(spark, "test_line_breaks")
+    places = ['two\nlines', 'a "quoted"\n\nplace, here', "plain", 'say "x"', None]
+    rows = [(f"Sensor_{n}", places[n % 5], datetime(2025, 6, 16, tzinfo=UTC), 1.0, 50.0, 300.0) for n in range(3000)]
+    schema = (
+        "Sensor_id string, location string, timestamp timestamp, "
+        "temp_celsius double, humidity_percent double, rain_mm double"
+    )
+    land_sensor_csv(spark.createDataFrame(rows, schema), base, files=1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = read_landing_lines(spark, base, line_breaks=True)
+        got = sorted((r.Sensor_id, str(r.location)) for r in type_sensor_lines(lines).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted((r[0], str(r[1])) for r in rows)
