@@ -34,6 +34,7 @@ from monsoon.llm.common import bytes_by_sign, few_at_once, rows_of, settled, tab
 
 RANGE = 1 << 16  # characters of a long text that one task aligns at a time
 FAN_IN = 32
+REMEMBERED = 1 << 22  # characters of aligned words that a worker remembers
 LONGEST_TEXT = 1 << 31  # bytes that a string of a row can have
 
 # No token of either tokenizer reaches over a blank that follows a visible character.
@@ -132,9 +133,11 @@ class Aligner:
         a_sizes = np.zeros(max(ranks.values()) + 1, int)
         a_sizes[list(ranks.values())] = [len(entry) for entry in ranks]
         self.sizes = a_sizes, np.array([len(entry) for entry in self.b_bytes])
-        # Every id as text, before another id, before the other vocabulary, before a group.
+        # Every id as text, before another id, the other vocabulary, a group, another word.
         self.count = max(map(len, self.sizes))
-        self.shown = np.array([f"{i}{mark}" for mark in ",|;" for i in range(self.count)], dtype=object)
+        self.shown = np.array([f"{i}{mark}" for mark in ",|;\n" for i in range(self.count)], dtype=object)
+        self.known: dict[str, tuple[str, bytes, int, int]] = {}
+        self.held = 0
 
     def ids_of_a(self, part: str) -> list[int]:
         if len(part) < 50_000 or not MANY_BLANKS.search(part):
@@ -143,8 +146,8 @@ class Aligner:
         slower.encode_special_tokens = True
         return slower.encode(part, add_special_tokens=False).ids
 
-    def span(self, part: str, low: int = 0, high: float = math.inf) -> Span | None:
-        """What the tokens that end in the bytes (low, high] of ``part`` say.
+    def tokens(self, part: str) -> tuple[np.ndarray, ...] | None:
+        """The ids of A and of B for ``part``, and the bytes at which each token ends.
 
         ``part`` is a stretch of text with the blank before it. None if the tokens of A
         or B don't make up its bytes.
@@ -155,25 +158,96 @@ class Aligner:
             return None
         ids = np.array(self.ids_of_a(part)), np.array(b)
         ends = [np.cumsum(sizes[own]) for own, sizes in zip(ids, self.sizes)]
-        if ends[0][-1] != len(data):
-            return None
-        inside = [(low < e) & (e <= high) for e in ends]
-        (a, b), (a_ends, b_ends) = ([x[i] for x, i in zip(both, inside)] for both in (ids, ends))
-        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_last, b_last = np.searchsorted(a_ends, common), np.searchsorted(b_ends, common)
-        a_cut, b_cut = (last[-1] + 1 if len(common) else 0 for last in (a_last, b_last))
-        # Each group shows its tokens of A, then those of B.
-        a_group, b_group = np.searchsorted(common, a_ends[:a_cut]), np.searchsorted(common, b_ends[:b_cut])
-        a_place = np.arange(a_cut) + np.searchsorted(b_group, a_group)
-        b_place = np.arange(b_cut) + np.searchsorted(a_group, b_group, "right")
-        codes = np.empty(a_cut + b_cut, int)
-        codes[a_place], codes[b_place] = a[:a_cut], b[:b_cut]
+        return (*ids, *ends) if ends[0][-1] == len(data) else None
+
+    def codes(self, a: np.ndarray, b: np.ndarray, a_last: np.ndarray, b_last: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Numbers in ``shown`` of closed groups' tokens, and where each group's last one is.
+
+        Each group shows its tokens of A, then those of B.
+        """
+        a_place = np.arange(len(a)) + np.repeat(np.append(0, b_last[:-1] + 1), np.diff(a_last, prepend=-1))
+        b_place = np.arange(len(b)) + np.repeat(a_last + 1, np.diff(b_last, prepend=-1))
+        codes = np.empty(len(a) + len(b), int)
+        codes[a_place], codes[b_place] = a, b
         codes[a_place[a_last]] += self.count
         codes[b_place[b_last]] += 2 * self.count
-        groups = "".join(self.shown[codes].tolist())[:-1]
-        rest = Fragment(*(",".join(map(str, own.tolist())) for own in (a[a_cut:], b[b_cut:])))
-        links = a[a_last].astype("<i8") << 32 | b[b_last]
-        return Span(joined(of_groups(groups), rest), links.tobytes(), len(a), len(b))
+        return codes, b_place[b_last]
+
+    def learn(self, words: list[str]) -> bool:
+        """Align distinct words in one go and remember them; false if tokens don't make them up."""
+        found = self.tokens(" " + " ".join(words))
+        if found is None:
+            return False
+        a, b, a_ends, b_ends = found
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_last, b_last = np.searchsorted(a_ends, common), np.searchsorted(b_ends, common)
+        codes, closing = self.codes(a, b, a_last, b_last)
+        last = np.searchsorted(common, np.cumsum([len(word.encode()) + 1 for word in words]))
+        codes[closing[last]] += self.count
+        groups = "".join(self.shown[codes].tolist()).split("\n")
+        links = (a[a_last].astype("<i8") << 32 | b[b_last]).tobytes()
+        ends = [0, *(8 * last + 8).tolist()]
+        links = [links[start:end] for start, end in zip(ends, ends[1:])]
+        sizes = (np.diff(own[last], prepend=-1).tolist() for own in (a_last, b_last))
+        self.known.update(zip(words, zip(groups, links, *sizes)))
+        self.held += sum(map(len, words))
+        return True
+
+    def of_words(self, words: list[str]) -> Span | None:
+        """What the tokens of whole words say, each with the blank before it."""
+        if not words:
+            return Span(Fragment(), b"", 0, 0)
+        if self.held > REMEMBERED:
+            self.known.clear()
+            self.held = 0
+        # In their order: only the last word of a text can end with a blank.
+        new = [word for word in dict.fromkeys(words) if word not in self.known]
+        if new and not self.learn(new):
+            return None
+        groups, links, n_a, n_b = zip(*map(self.known.__getitem__, words))
+        return Span(of_groups(";".join(groups)), b"".join(links), sum(n_a), sum(n_b))
+
+    def of_range(self, part: str, low: int, high: int) -> Span | None:
+        """What the tokens that end in the bytes (low, high] of ``part`` say, token by token."""
+        found = self.tokens(part)
+        if found is None:
+            return None
+        inside = [(low < ends) & (ends <= high) for ends in found[2:]]
+        a, b, a_ends, b_ends = (own[i] for own, i in zip(found, 2 * inside))
+        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        rest, groups, links = (a, b), "", b""
+        if len(common):
+            a_last, b_last = np.searchsorted(a_ends, common), np.searchsorted(b_ends, common)
+            a_cut, b_cut = a_last[-1] + 1, b_last[-1] + 1
+            groups = "".join(self.shown[self.codes(a[:a_cut], b[:b_cut], a_last, b_last)[0]].tolist())[:-1]
+            links = (a[a_last].astype("<i8") << 32 | b[b_last]).tobytes()
+            rest = a[a_cut:], b[b_cut:]
+        rest = Fragment(*(",".join(map(str, own.tolist())) for own in rest))
+        return Span(joined(of_groups(groups), rest), links, len(a), len(b))
+
+    def span(self, part: str, low: int = 0, high: float = math.inf) -> Span | None:
+        """What the tokens that end in the bytes (low, high] of ``part`` say.
+
+        ``part`` is a stretch of text with the blank before it; borders of the range lie in
+        its first and last word. Both vocabularies cut a word alike wherever it stands, so
+        words between are aligned once. None if the tokens of A or B don't make up its bytes.
+        """
+        words = CUT.split(part[1:])
+        if high == math.inf and not low:
+            return self.of_words(words)
+        last = " " + words[-1]
+        before = len(part.encode()) - len(last.encode())
+        if not before:
+            return self.of_range(part, low, high)
+        spans = (
+            self.of_range(" " + words[0], low, high),
+            self.of_words(words[1:-1]),
+            self.of_range(last, 0, high - before),
+        )
+        if None in spans:
+            return None
+        fragments, links, n_a, n_b = zip(*spans)
+        return Span(reduce(joined, fragments), b"".join(links), sum(n_a), sum(n_b))
 
 
 def ranges(text: str, size: int) -> Iterator[tuple[str, int, int]]:
