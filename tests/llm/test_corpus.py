@@ -80,13 +80,33 @@ def test_repeated_strings_lose_every_byte(documents):
     word = lambda n: "".join(rng.choices("abcdefghé ", k=n))
     shared = word(260)
     texts = [word(300) + shared + word(90), word(20) + shared, word(400), shared[:150], None, "z" * 450]
+    texts += [shared[40:] + word(9) + shared[:230], "", "ab" * 300, texts[0][5:280] + "é" + texts[2][100:301], texts[2]]
     got = {r.doc_id: r for r in repeats.without_repeats(documents(enumerate(texts))).collect()}
     data = [(t or "").encode() for t in texts]
     seen = [d[i : i + 200] for d in data for i in range(len(d) - 199)]
     for n, d in enumerate(data):
         gone = {i + k for i in range(len(d) - 199) if seen.count(d[i : i + 200]) > 1 for k in range(200)}
         assert bytes(got[n].kept) == bytes(c for i, c in enumerate(d) if i not in gone)
-        assert got[n].n_removed == len(gone)
+        spans = sum(i - 1 not in gone for i in gone)
+        assert (got[n].n_bytes, got[n].n_removed, got[n].n_spans) == (len(d), len(gone), spans)
+
+
+@pytest.mark.parametrize("block_size", [1 << 20, 500])
+def test_a_long_text_repeats_itself_over_blocks(documents, block_size):
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.choices("abcd", k=n))
+    passages = [word(n) for n in (199, 200, 201, 215, 231, 333, 700)]
+    data = "".join(word(rng.randrange(120)) + rng.choice(passages) for _ in range(40)).encode()
+    places = {}
+    for i in range(len(data) - 199):
+        places.setdefault(data[i : i + 200], []).append(i)
+    gone = {i + k for own in places.values() if len(own) > 1 for i in own for k in range(200)}
+    (row,) = repeats.without_repeats(documents([(1, data.decode())]), block_size=block_size).collect()
+    assert bytes(row.kept) == bytes(c for i, c in enumerate(data) if i not in gone)
+
+
+def test_no_text_repeats_in_an_empty_table(documents):
+    assert repeats.without_repeats(documents([])).collect() == []
 
 
 def test_pieces_rebuild_every_document(documents, spark):
