@@ -31,14 +31,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def settled(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
+def settled(df: DataFrame, job: str, **options: str) -> DataFrame:
+    """``df`` written once to the shared folder, with these Parquet options, and read back.
 
     Later steps then start from files that outlive any executor, and nothing
     before this point is computed again.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

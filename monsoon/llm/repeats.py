@@ -23,7 +23,7 @@ from monsoon.llm.common import few_at_once, settled, table
 
 LENGTH = 200
 GRAM = 32
-STEPS = 16, 1  # strings in a run at the second and the third look
+STEP = 16  # strings in a run at the second look; at the third, each is alone
 BLOCK = 1 << 20  # strings of a text that a worker looks at together, at most
 PLACES = 2 * BLOCK - 1
 # Rows that a worker gathers before it hands them on.
@@ -111,6 +111,10 @@ def _tables(found: Iterator[tuple[np.ndarray, ...]], schema: str) -> Iterator[pd
 RUNS = "key long, at int, size int, before int, common long, every long"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    return settled(df, job, compression="zstd")
+
+
 def judged(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Runs whose strings are all repeated, and those to compare in shorter runs.
 
@@ -119,7 +123,7 @@ def judged(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = runs.groupBy("common", "every").agg(
         F.count("*").alias("n"), F.min(F.struct("key", "at", "size", "before")).alias("run")
     )
-    distinct = settled(distinct, "repeat-distinct-runs")
+    distinct = stored(distinct, "repeat-distinct-runs")
     whole = runs.join(distinct.where("n > 1").select("common", "every"), ["common", "every"])
     unlike = distinct.groupBy("common").agg(F.count("*").alias("runs"), F.min("n").alias("least"))
     unlike = unlike.where("runs > 1 and least = 1").select("common")
@@ -144,7 +148,7 @@ def repeated_starts(texts: DataFrame, length: int, block_size: int) -> DataFrame
         return _tables(found(), RUNS)
 
     def shorter(step: int):
-        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             def found():
                 for batch in batches:
                     for key, text, own in zip(batch["key"], batch["text"], batch["own"]):
@@ -156,16 +160,20 @@ def repeated_starts(texts: DataFrame, length: int, block_size: int) -> DataFrame
 
             return _tables(found(), RUNS)
 
-        return cut
+        return runs
+
+    def cut(runs: DataFrame, step: int) -> DataFrame:
+        own = runs.groupBy("key").agg(F.collect_list(F.struct("at", "size", "before")).alias("own"))
+        return texts.join(own, "key").mapInPandas(shorter(step), RUNS)
 
-    runs = settled(texts.mapInPandas(all_runs, RUNS), "repeat-runs")
+    runs = stored(texts.mapInPandas(all_runs, RUNS), "repeat-runs")
     shared = runs.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common")
-    repeated, rest = judged(settled(runs.join(shared, "common").select(runs.columns), "repeat-shared-runs"))
-    for step in STEPS:
-        own = rest.groupBy("key").agg(F.collect_list(F.struct("at", "size", "before")).alias("own"))
-        runs = settled(texts.join(own, "key").mapInPandas(shorter(step), RUNS), "repeat-shorter-runs")
-        whole, rest = judged(runs)
-        repeated = repeated.union(whole)
+    repeated, rest = judged(stored(runs.join(shared, "common").select(runs.columns), "repeat-shared-runs"))
+    repeated_too, rest = judged(stored(cut(rest, STEP), "repeat-shorter-runs"))
+    single = stored(cut(rest, 1).select("key", "at", "size", "common", "every"), "repeat-strings")
+    twice = single.groupBy("common", "every").agg(F.count("*").alias("n")).where("n > 1").select("common", "every")
+    single = single.join(twice, ["common", "every"]).select("key", "at", "size")
+    repeated = repeated.union(repeated_too).union(single)
     return repeated.groupBy("key").agg(F.collect_list(F.struct("at", "size")).alias("starts"))
 
 
@@ -176,12 +184,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, block_size: int = BLO
     least ``length`` bytes repeat each other and so lose every byte. Columns of ``docs``
     may have any names but those four.
     """
-    if not GRAM + max(STEPS) <= length <= BLOCK:
-        raise ValueError(f"strings must have {GRAM + max(STEPS)} to {BLOCK} bytes")
+    if not GRAM + STEP <= length <= BLOCK:
+        raise ValueError(f"strings must have {GRAM + STEP} to {BLOCK} bytes")
     texts = few_at_once(docs).where(F.octet_length("text") >= length).groupBy(F.xxhash64("text").alias("key")).agg(
         F.count("*").alias("copies"), F.min("text").alias("text")
     )
-    texts = settled(texts, "repeat-texts")
+    texts = stored(texts, "repeat-texts")
     starts = repeated_starts(texts.select("key", "text"), length, block_size)
     found = texts.select("key", "copies").join(starts, "key", "left").where("copies > 1 or starts is not null")
 
