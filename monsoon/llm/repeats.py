@@ -170,9 +170,9 @@ def repeated_starts(texts: DataFrame, length: int, block_size: int) -> DataFrame
     shared = runs.groupBy("common").agg(F.count("*").alias("n")).where("n > 1").select("common")
     repeated, rest = judged(stored(runs.join(shared, "common").select(runs.columns), "repeat-shared-runs"))
     repeated_too, rest = judged(stored(cut(rest, STEP), "repeat-shorter-runs"))
-    single = stored(cut(rest, 1).select("key", "at", "size", "common", "every"), "repeat-strings")
-    twice = single.groupBy("common", "every").agg(F.count("*").alias("n")).where("n > 1").select("common", "every")
-    single = single.join(twice, ["common", "every"]).select("key", "at", "size")
+    single = stored(cut(rest, 1).select("key", "at", "every"), "repeat-strings")
+    twice = single.groupBy("every").agg(F.count("*").alias("n")).where("n > 1").select("every")
+    single = single.join(twice, "every").select("key", "at", F.lit(1).alias("size"))
     repeated = repeated.union(repeated_too).union(single)
     return repeated.groupBy("key").agg(F.collect_list(F.struct("at", "size")).alias("starts"))
 
