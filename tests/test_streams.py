@@ -28,6 +28,19 @@ def test_topic_read_from_earliest_returns_every_row(spark, sf001):
     assert_same_rows(read, messages.messages(spark, sf001))
 
 
+def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
+    from monsoon.sources.tables import API_RESPONSES, WEATHER_MESSAGES, read_table, table_path
+
+    for name in (API_RESPONSES, WEATHER_MESSAGES):
+        read_table(spark, sf001, name).repartition(3).write.parquet(table_path(str(tmp_path), name))
+    for query in (
+        jobs.read_topic_from_tables,
+        jobs.late_from_tables,
+        jobs.latest_from_tables,
+    ):
+        assert_same_rows(query(spark, str(tmp_path)), query(spark, sf001))
+
+
 def test_topic_read_from_latest_returns_nothing_without_new_rows(spark, sf001):
     assert jobs.read_topic_from_tables(spark, sf001, "latest").count() == 0
 
