@@ -35,6 +35,7 @@ def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
         read_table(spark, sf001, name).repartition(3).write.parquet(table_path(str(tmp_path), name))
     for query in (
         jobs.read_topic_from_tables,
+        jobs.ingest_from_tables,
         jobs.late_from_tables,
         jobs.latest_from_tables,
     ):
