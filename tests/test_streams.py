@@ -36,6 +36,7 @@ def test_streams_read_tables_of_several_files(spark, sf001, tmp_path):
     for query in (
         jobs.read_topic_from_tables,
         jobs.ingest_from_tables,
+        jobs.publish_from_tables,
         jobs.late_from_tables,
         jobs.latest_from_tables,
     ):
