@@ -74,7 +74,7 @@ class Block:
         starts = np.repeat(at, size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
         least = np.repeat(at + before, size)
         part = (least - starts) // step
-        first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (np.diff(starts) != 1))[: len(part)])
+        first = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (least[1:] != least[:-1]))[: len(part)])
         size, at, least, part = np.diff(first, append=len(part)), starts[first], least[first], part[first]
         # All strings at these distances, whether in the run or not, as far as the block reaches.
         final = least - part * step

@@ -91,6 +91,25 @@ def test_repeated_strings_lose_every_byte(documents):
         assert (got[n].n_bytes, got[n].n_removed, got[n].n_spans) == (len(d), len(gone), spans)
 
 
+def test_neighbouring_runs_stay_apart_when_cut():
+    block = repeats.Block(b"yz" * 200)
+    at, size, before, *_ = block.runs(200)
+    shorter_at, shorter_size, *_ = block.shorter(at, size, before, repeats.STEP, 200)
+    assert size.max() == 2 and shorter_size.max() == 2
+    assert set(at) <= set(shorter_at) and shorter_size.sum() == size.sum()
+
+
+def test_monotonous_passages_are_judged_string_by_string(documents):
+    rng = random.Random(1)
+    first, second, third = ("".join(rng.choices("abcdef ", k=300)) for _ in range(3))
+    passage = "yz" * 100 + second[:7]
+    texts = [first + passage + second[7:], third + passage + first[:50]]
+    got = {r.doc_id: r for r in repeats.without_repeats(documents(enumerate(texts))).collect()}
+    for n, text in enumerate(texts):
+        assert bytes(got[n].kept).decode() == text.replace(passage, "")
+        assert (got[n].n_removed, got[n].n_spans) == (207, 1)
+
+
 @pytest.mark.parametrize("block_size", [1 << 20, 500])
 def test_a_long_text_repeats_itself_over_blocks(documents, block_size):
     rng = random.Random(6)
