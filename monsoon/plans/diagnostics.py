@@ -120,21 +120,20 @@ ASOF LEFT JOIN seen ON r.location = seen.city AND r.timestamp >= seen.loaded_tim
 """
 
 
-def value_kind(value: Column) -> Column:
-    """What kind of JSON value a variant holds.
+def value_kind(value: Column, schema: Column) -> Column:
+    """What kind of JSON value a variant of this schema holds.
 
     A number beyond 64 bits that is written with a fraction of zeros counts as an
     integer, and an integer of over 38 digits as a number.
     """
-    schema = F.schema_of_variant(value)
-    kind = F.substring_index(F.substring_index(schema, "<", 1), "(", 1)
     wide = F.abs(F.try_variant_get(value, "$", "double")) >= 2.0**63
     return (
-        F.when(value.isNull() | (kind == "VOID"), "null")
-        .when(kind == "BIGINT", "integer")
-        .when(kind.isin("DOUBLE", "FLOAT"), "number")
-        .when(kind == "DECIMAL", F.when(schema.endswith(",0)") & wide, "integer").otherwise("number"))
-        .otherwise(F.lower(kind))
+        F.when(schema == "STRING", "string")
+        .when(schema == "BIGINT", "integer")
+        .when(schema.startswith("DECIMAL"), F.when(schema.endswith(",0)") & wide, "integer").otherwise("number"))
+        .when(schema.isin("DOUBLE", "FLOAT"), "number")
+        .when(value.isNull() | (schema == "VOID"), "null")
+        .otherwise(F.lower(F.substring_index(schema, "<", 1)))
     )
 
 
@@ -144,22 +143,29 @@ def field_kinds(topic: DataFrame) -> DataFrame:
     Messages that are no JSON objects are left out. An observation field that an object
     lacks has the kind ``missing`` there, so each such field's counts add up to the
     day's objects. Of a key written twice, the first value counts. Messages are counted
-    by the whole set of their fields and kinds first, of which there are few.
+    by the whole list of their fields and kinds first, of which there are few.
     """
-    keys = F.array_distinct(F.map_keys("fields"))
+    # Each step binds its result, so that a message is parsed once and a value looked at once.
+    values = F.transform(
+        F.map_entries(json_object("value", T.VariantType())),
+        lambda e: F.struct(e["key"].alias("field"), e["value"].alias("value"), F.schema_of_variant(e["value"]).alias("schema")),
+    )
     kinds = F.transform(
-        keys, lambda key: F.struct(key.alias("field"), value_kind(F.element_at("fields", key)).alias("kind"))
+        values, lambda v: F.struct(v["field"].alias("field"), value_kind(v["value"], v["schema"]).alias("kind"))
+    )
+    lists = topic.groupBy(utc_date("timestamp").alias("day"), kinds.alias("kinds")).agg(F.count("*").alias("n"))
+    first = F.transform(
+        F.array_distinct("kinds.field"),
+        lambda field: F.get(F.filter("kinds", lambda k: k["field"] == field), F.lit(0)),
     )
     lacking = F.transform(
-        F.array_except(F.array(*map(F.lit, OBSERVATION_FIELDS)), keys),
-        lambda key: F.struct(key.alias("field"), F.lit("missing").alias("kind")),
+        F.array_except(F.array(*map(F.lit, OBSERVATION_FIELDS)), F.col("kinds.field")),
+        lambda field: F.struct(field.alias("field"), F.lit("missing").alias("kind")),
     )
-    objects = topic.select(
-        utc_date("timestamp").alias("day"), json_object("value", T.VariantType()).alias("fields")
-    ).where("fields IS NOT NULL")
-    sets = objects.groupBy("day", F.array_sort(F.concat(kinds, lacking)).alias("set")).agg(F.count("*").alias("n"))
+    # The outer explode keeps Spark from testing, and so parsing, every message beforehand.
     return (
-        sets.select("day", "n", F.explode("set").alias("of"))
+        lists.select("day", "n", F.explode_outer(F.concat(first, lacking)).alias("of"))
+        .where("of IS NOT NULL")
         .groupBy("day", "of.field", "of.kind")
         .agg(F.sum("n").alias("messages"))
     )

@@ -74,3 +74,8 @@ def test_kinds_of_values_and_missing_fields_add_up(spark):
     assert (got[("pressure", "integer")], got[("pressure", "object")], got[("latitude", "boolean")]) == (1, 1, 1)
     for field in diagnostics.OBSERVATION_FIELDS:
         assert sum(n for (name, _), n in got.items() if name == field) == 3
+
+
+def test_field_kinds_parse_each_message_once(spark, sf001):
+    found = diagnostics.observation_field_drift(spark, sf001)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
