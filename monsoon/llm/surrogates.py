@@ -43,34 +43,42 @@ TITLED = (
     r"\b(?:Mr|Mrs|Ms|Dr|Mme|Herr|Frau|Señor|Señora|Sr|Sra)\.? "
     rf"((?:\p{{Lu}}\. ?)*{PARTICLES}{NO_NAME}{NAME}(?: (?:\p{{Lu}}\. ?)*{PARTICLES}{NO_NAME}{NAME}){{0,3}})"
 )
-# First and last letters of the ranges that replacements are drawn from.
-RANGES = [("0", "9"), ("a", "z"), ("A", "Z"), ("а", "я"), ("А", "Я")]
+DIGITS, LATIN = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+# First and last character of other scripts, and the letters that replace theirs.
+SCRIPTS = [("Ͱ", "Ͽ", "αβγδεζηθικλμνξοπρστυφχψω"), ("Ѐ", "ӿ", "абвгдежзийклмнопрстуфхцчшщъыьэюя")]
 
 
 def _drawn(value, attempt, key: str):
-    """The replacement of ``value`` at a given attempt.
+    """The replacement of ``value`` at a given attempt, drawn from a keyed digest of both.
 
-    Names get a letter longer every eight attempts: there are few of two letters.
+    Without the key, nobody can find out a value by trying likely ones. Names get a letter
+    longer every eight attempts: there are few of two letters.
     """
     more = F.when(value.rlike(rf"^{NAME}$"), F.floor(attempt / 8).cast("int")).otherwise(0)
-    letters = F.split(F.concat(value, F.repeat(F.lit("a"), more)), "")
+    letters = F.split(F.concat(value, F.repeat(F.right(value, F.lit(1)), more)), "")
     numbers = F.regexp_count(value, F.lit(r"^\d{1,3}(\.\d{1,3}){3}$")) > 0
+    inner = F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), value), 256)
+    digest = F.sha2(F.concat_ws("\n", F.lit(key), inner), 256)
 
-    def letter(ch, i):
-        draw = F.pmod(F.xxhash64(F.lit(key), value, attempt, i), F.lit(1_000_003))
-        out = F.when(F.lit(False), ch)
-        for low, high in RANGES:
-            size = ord(high) - ord(low) + 1
-            out = out.when(
-                ch.between(low, high), F.substring(F.lit("".join(map(chr, range(ord(low), ord(high) + 1)))), (draw % size + 1).cast("int"), F.lit(1))
-            )
-        return out.otherwise(ch)
-
-    octets = F.transform(
-        F.sequence(F.lit(0), F.lit(3)),
-        lambda i: (F.pmod(F.xxhash64(F.lit(key), value, attempt, i), F.lit(254)) + 1).cast("string"),
-    )
-    return F.when(numbers, F.array_join(octets, ".")).otherwise(F.array_join(F.transform(letters, letter), ""))
+    def replaced(digest):
+        def draw(i, size: int):
+            return F.pmod(F.pmod(F.xxhash64(digest, i), F.lit(1_000_003)), F.lit(size)).cast("int")
+
+        def letter(ch, i):
+            def one_of(signs: str):
+                return F.substring(F.lit(signs), draw(i, len(signs)) + 1, F.lit(1))
+
+            out = F.when(ch.between("0", "9"), one_of(DIGITS)).when(F.lower(ch) == F.upper(ch), ch)
+            for first, last, signs in SCRIPTS:
+                out = out.when(ch.between(first, last), one_of(signs))
+            out = out.otherwise(one_of(LATIN))
+            return F.when(ch == F.lower(ch), out).otherwise(F.upper(out))
+
+        octets = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (draw(i, 254) + 1).cast("string"))
+        return F.when(numbers, F.array_join(octets, ".")).otherwise(F.array_join(F.transform(letters, letter), ""))
+
+    # The one-entry array binds the digest, so that it is worked out once.
+    return F.get(F.transform(F.array(digest), replaced), 0)
 
 
 def replacements(values: DataFrame, key: str, max_rounds: int = 40) -> DataFrame:

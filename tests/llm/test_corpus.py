@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -209,6 +210,17 @@ def test_rare_terms_match_misspelled_and_masked(spark):
     assert model.weight("x2grumbolax") == (model.words["grumbolax"], False)
 
 
+def test_names_are_replaced_in_their_own_script(spark):
+    # Names made up for this test.
+    names = ["Παπαδοπούλου", "Müller", "Łść", "Семёнов", "Schmidt"]
+    values = spark.createDataFrame([(n,) for n in names], "value string")
+    got = {r.value: r.surrogate for r in surrogates.replacements(values, "key").collect()}
+    other = {r.value: r.surrogate for r in surrogates.replacements(values, "other").collect()}
+    for name, alphabet in zip(names, ["α-ω", "a-z", "a-z", "а-я", "a-z"]):
+        assert re.fullmatch(f"[{alphabet.upper()}][{alphabet}]+", got[name]) and len(got[name]) == len(name)
+        assert got[name] != other[name]
+
+
 def test_surrogates_are_distinct_and_consistent(documents):
     # Personal data made up for the test.
     docs = documents([(1, "mail ann@example.com or 10.0.0.1"), (2, "ann@example.com, Mrs. Petrova"), (3, None), (4, "")])
