@@ -204,6 +204,56 @@ def test_landing_stream_takes_each_file_once_across_restarts(spark):
     assert got == [("a.csv", 2, "Sensor_1"), ("a.csv", 3, "Sensor_2"), ("b.csv", 2, "Sensor_3")]
 
 
+def _land_made_up_files(folder, lines):
+    """Made-up sensor files, ``lines`` giving each one's number of readings."""
+    import os
+
+    os.makedirs(folder)
+    for name, n in lines.items():
+        with open(f"{folder}/{name}", "w") as f:
+            f.write("Sensor_id,location,timestamp,temp_celsius,humidity_percent,rain_mm\n")
+            f.writelines(f"Sensor_1,Place {i},2025-06-16 10:00:00+05:30,20.5,50.0,0.0\n" for i in range(n))
+    return sorted((name, i + 2, f"Place {i}") for name, n in lines.items() for i in range(n))
+
+
+def _stored_places(spark, store):
+    from monsoon.streaming.landing import read_store
+
+    return sorted((r.file_name, r.line_no, r.location) for r in read_store(spark, store).collect())
+
+
+def test_small_landed_files_take_one_job_per_micro_batch(spark):
+    from monsoon.session import run_dir
+    from monsoon.streaming.landing import start_landing_ingest
+    from monsoon.streaming.sinks import run_until_done
+
+    base = run_dir(spark, "test_small_files")
+    expected = _land_made_up_files(f"{base}/landing", {f"{i}.csv": 3 + i for i in range(4)})
+    for name in ("empty.csv", "empty too.csv"):
+        open(f"{base}/landing/{name}", "w").close()
+    query = start_landing_ingest(spark, f"{base}/landing", f"{base}/store", f"{base}/cp", None, 2)
+    run_until_done(query)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3
+    assert _stored_places(spark, f"{base}/store") == expected
+
+
+def test_landed_files_read_as_several_splits_keep_their_line_numbers(spark):
+    from monsoon.session import run_dir
+    from monsoon.streaming.landing import ingest_landed_files
+
+    base = run_dir(spark, "test_large_files")
+    lines = {"a.csv": 12000, "b.csv": 2, "c.csv": 9000, "d.csv": 11000}
+    expected = _land_made_up_files(f"{base}/landing", lines)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "65536")
+    try:
+        ingest_landed_files(spark, f"{base}/landing", f"{base}/store", f"{base}/cp")
+    finally:
+        spark.conf.set(setting, before)
+    assert _stored_places(spark, f"{base}/store") == expected
+
+
 def test_stateful_streams_do_not_depend_on_micro_batch_boundaries(spark, sf001):
     from monsoon.schemas import MESSAGE, STORED_OBSERVATION, STORED_OBSERVATION_COLUMNS
     from monsoon.session import run_dir
